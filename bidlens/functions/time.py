@@ -21,7 +21,7 @@ def _col(c: Column | str) -> Column:
 
 
 def _part(t: Column, start: int, length: int) -> Column:
-    return F.substring(t, start, length).cast("int")
+    return F.substring(t, start, length).try_cast("int")
 
 
 def event_day(requestdate: Column | str = "requestdate") -> Column:

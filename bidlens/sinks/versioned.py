@@ -1,0 +1,130 @@
+"""Versioned tables: idempotent merges into a keyed table without a table format.
+
+A versioned table lives in one folder as two Parquet datasets partitioned by
+``version``:
+
+* ``data``: each version is a full snapshot of the table;
+* ``commits``: one row per delivery applied up to that version.
+
+A version counts only once its commit rows exist, and the commit is written
+after the snapshot, so a job that dies mid-merge leaves no visible change;
+its rerun rewrites that version in place (dynamic partition overwrite). A
+delivery whose id is already committed is skipped, so applying it again adds
+nothing. Snapshots of small keyed tables (region counts, an app catalogue,
+report totals) are rewritten whole; append-only logs use :class:`BatchLog`.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
+def _overwrite_partition(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("version").parquet(path))
+
+
+class VersionedTable:
+    """A keyed table that changes by whole, committed versions."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self._state: tuple[int, set[str]] | None = None
+
+    @property
+    def _data(self) -> str:
+        return f"{self.path}/data"
+
+    @property
+    def _commits(self) -> str:
+        return f"{self.path}/commits"
+
+    def _commit_rows(self) -> DataFrame | None:
+        return _read_or_none(self.spark, self._commits)
+
+    def _load(self) -> tuple[int, set[str]]:
+        """The latest committed version and its deliveries, read once per table object."""
+        if self._state is None:
+            commits = self._commit_rows()
+            if commits is None:
+                self._state = (0, set())
+            else:
+                latest = commits.agg(F.max("version")).first()[0] or 0
+                rows = commits.where(F.col("version") == latest).select("delivery").collect()
+                self._state = (int(latest), {r["delivery"] for r in rows})
+        return self._state
+
+    def refresh(self) -> None:
+        """Forget what was read, so the next call sees other writers' commits."""
+        self._state = None
+
+    def latest_version(self) -> int:
+        return self._load()[0]
+
+    def applied(self) -> set[str]:
+        """Ids of the deliveries in the latest version."""
+        return set(self._load()[1])
+
+    def read(self) -> DataFrame:
+        """The latest committed snapshot."""
+        version = self.latest_version()
+        if version == 0:
+            return self.spark.createDataFrame([], self.schema)
+        data = self.spark.read.parquet(self._data)
+        columns = [f.name for f in self.spark.createDataFrame([], self.schema).schema.fields]
+        return data.where(F.col("version") == version).select(*columns)
+
+    def merge(self, delivery: str, change: Callable[[DataFrame], DataFrame]) -> bool:
+        """Apply ``change(current) -> next`` once for ``delivery``; False if already applied."""
+        done = self.applied()
+        if delivery in done:
+            return False
+        version = self.latest_version() + 1
+        snapshot = change(self.read())
+        _overwrite_partition(snapshot.withColumn("version", F.lit(version)), self._data)
+        ledger = self.spark.createDataFrame(
+            [(d,) for d in sorted(done | {delivery})], "delivery string"
+        ).withColumn("version", F.lit(version))
+        _overwrite_partition(ledger, self._commits)
+        self._state = (version, done | {delivery})
+        return True
+
+
+class BatchLog:
+    """An append-only table of delivered batches, each written once by id.
+
+    Rewriting a batch id replaces that batch's files, so a replayed delivery
+    never duplicates rows. Readers combine the batches themselves.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        out = rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.path))
+
+    def read(self) -> DataFrame:
+        data = _read_or_none(self.spark, self.path)
+        if data is None:
+            return self.spark.createDataFrame([], self.schema)
+        columns = [f.name for f in self.spark.createDataFrame([], self.schema).schema.fields]
+        return data.select(*columns)
