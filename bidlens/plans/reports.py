@@ -16,6 +16,7 @@ from bidlens.functions import labels
 from bidlens.functions.metrics import METRIC_COLUMNS, num, row_metrics
 from bidlens.functions.time import event_date, event_day, event_hour
 from bidlens.operators import lookup
+from bidlens.operators.dedup import drop_exact_repeats
 from bidlens.operators.report import metric_report, metric_totals, preview, rollup_report
 from bidlens.sources.app_dict import resolve_app_dict
 from bidlens.sources.tables import read_app_dict_lines, read_events
@@ -201,6 +202,11 @@ def report_app_id(spark: SparkSession, folder: str) -> DataFrame:
     return app_id_report(read_events(spark, folder))
 
 
+def report_location_deduped(spark: SparkSession, folder: str) -> DataFrame:
+    """Nine metrics per province and city after removing exact repeated rows."""
+    return location_report(drop_exact_repeats(read_events(spark, folder)))
+
+
 def report_location_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """City rows, province subtotals and a grand total."""
     return location_rollup_report(read_events(spark, folder))

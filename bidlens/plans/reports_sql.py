@@ -202,3 +202,7 @@ SELECT adplatformproviderid, day, {METRICS_SQL}
 FROM (SELECT *, {_DAY_SQL} AS day {_LABELLED}) scored
 GROUP BY adplatformproviderid, day
 """
+
+LOCATION_DEDUPED_REPORT_SQL = LOCATION_REPORT_SQL.replace(
+    "FROM ad_events", "FROM (SELECT DISTINCT * FROM ad_events)"
+)

@@ -1,0 +1,44 @@
+"""Micro-batch sinks that make streaming output exactly-once.
+
+Spark replays a micro-batch after a failure with the same batch id; these
+sinks key their writes on that id, so a replay changes nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bidlens.sinks.versioned import BatchLog, VersionedTable
+
+
+def upsert_rows(table: VersionedTable, keys: list[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that replaces rows by key with the batch's rows.
+
+    Meant for update-mode aggregations, whose rows carry full running values:
+    the newest row of a key wins. Keys match null-safely (NULL is a key).
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        def change(current: DataFrame) -> DataFrame:
+            values = [c for c in current.columns if c not in keys]
+            tagged = current.withColumn("_newer", F.lit(0)).unionByName(
+                batch.select(*current.columns).withColumn("_newer", F.lit(1))
+            )
+            latest = F.max_by(F.struct(*values), F.col("_newer")).alias("_v")
+            return tagged.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}") for c in values])
+
+        table.merge(f"batch-{batch_id}", change)
+
+    return write
+
+
+def append_batches(log: BatchLog) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes each micro-batch once, by id."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch_id, batch)
+
+    return write
