@@ -147,6 +147,43 @@ def money_sum(price_column: str, win: Column) -> Column:
     return total / 1000
 
 
+# Names of the per-row scored columns that :func:`scored_columns` adds.
+_SCORED = {name: f"_m_{name}" for name in COUNT_METRICS}
+_MONEY_PARTS = {
+    "ad_spend": ("winprice", "_m_spend_exact", "_m_spend_other"),
+    "ad_cost": ("adpayment", "_m_cost_exact", "_m_cost_other"),
+}
+SCORED_COLUMNS = list(_SCORED.values()) + [c for _, e, o in _MONEY_PARTS.values() for c in (e, o)]
+
+
+def scored_columns(on_undefined: str = "error") -> list[Column]:
+    """Per-row metric inputs, computed once per row: seven flags and the win prices.
+
+    Select these beside the keys, then aggregate with :func:`scored_aggregates`;
+    every rule (and the undefined-auction check) is then evaluated once per row
+    before the aggregation.
+    """
+    flags = metric_flags(on_undefined)
+    win = flags["wins"]
+    cols = [flag.alias(_SCORED[name]) for name, flag in flags.items()]
+    for price_column, exact_name, other_name in _MONEY_PARTS.values():
+        p = price(price_column)
+        exact = F.abs(p) < _EXACT_PRICE_LIMIT
+        cols.append(F.when(win & exact, p.cast("decimal(24,6)")).alias(exact_name))
+        cols.append(F.when(win & ~exact, p).alias(other_name))
+    return cols
+
+
+def scored_aggregates() -> list[Column]:
+    """The nine metric aggregates over :func:`scored_columns`, aliased and in report order."""
+    counts = [F.count_if(F.col(_SCORED[name])).alias(name) for name in COUNT_METRICS]
+    money = []
+    for name, (_, exact_name, other_name) in _MONEY_PARTS.items():
+        total = F.coalesce(F.sum(exact_name).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(other_name), F.lit(0.0))
+        money.append((total / 1000).alias(name))
+    return counts + money
+
+
 def metric_aggregates(on_undefined: str = "error") -> list[Column]:
     """The nine metric aggregates, aliased and in report order.
 

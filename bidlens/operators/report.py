@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.functions.metrics import METRIC_COLUMNS, metric_aggregates
+from bidlens.functions.metrics import METRIC_COLUMNS, scored_aggregates, scored_columns
 
 
 def _col(c: Column | str) -> Column:
@@ -31,15 +31,17 @@ def metric_report(
 ) -> DataFrame:
     """Nine metrics per distinct key; keys may be column names or aliased expressions."""
     cols = [_col(k) for k in keys]
-    report = events.groupBy(*cols).agg(*metric_aggregates(on_undefined))
+    scored = events.select(*cols, *scored_columns(on_undefined))
+    names = scored.columns[: len(cols)]
+    report = scored.groupBy(*names).agg(*scored_aggregates())
     if ordered:
-        report = by_requests(report, report.columns[: len(cols)])
+        report = by_requests(report, names)
     return report
 
 
 def metric_totals(events: DataFrame, on_undefined: str = "error") -> DataFrame:
     """One row: the nine metrics over all rows."""
-    return events.agg(*metric_aggregates(on_undefined))
+    return events.select(*scored_columns(on_undefined)).agg(*scored_aggregates())
 
 
 def preview(report: DataFrame, n: int = 20) -> DataFrame:
@@ -56,7 +58,8 @@ def rollup_report(events: DataFrame, keys: list[str], on_undefined: str = "error
     """
     level = sum((F.grouping(k) for k in keys), F.lit(0)).cast("int")
     return (
-        events.rollup(*keys)
-        .agg(level.alias("level"), *metric_aggregates(on_undefined))
+        events.select(*keys, *scored_columns(on_undefined))
+        .rollup(*keys)
+        .agg(level.alias("level"), *scored_aggregates())
         .select("level", *keys, *METRIC_COLUMNS)
     )
