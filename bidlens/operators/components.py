@@ -57,7 +57,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _same(old: DataFrame, new: DataFrame) -> bool:
-    return old.exceptAll(new).isEmpty() and new.exceptAll(old).isEmpty()
+    """Whether two distinct edge sets are equal: same size and no new edge missing from the old."""
+    if old.count() != new.count():
+        return False
+    return new.join(old, ["a", "b"], "left_anti").isEmpty()
 
 
 def component_edges(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@
   registers per group, merged after the shuffle;
 * quantiles use Spark's mergeable quantile summaries (``percentile_approx``);
 * heavy hitters count per key with partial aggregation, then keep the keys at
-  or above a share of the total, computed as a scalar subquery.
+  or above a share of the total.
 """
 
 from __future__ import annotations
@@ -42,9 +42,10 @@ def heavy_hitters(df: DataFrame, key: Column | str, weight: Column, share: float
     """Keys whose summed ``weight`` is at least ``share`` of the total, with their sums.
 
     The per-key sums aggregate partially before the shuffle, so a hot key costs
-    one partial row per task. The total is a scalar subquery, so no row is
-    joined or funnelled to compute it.
+    one partial row per task. They are checkpointed once, so the total (a
+    scalar subquery over the per-key sums) and the filter read the log in one scan,
+    and no row is joined or funnelled to compute the total.
     """
-    per_key = df.groupBy(key).agg(F.sum(weight).alias(name))
-    total = df.select(F.sum(weight)).scalar()
+    per_key = df.groupBy(key).agg(F.sum(weight).alias(name)).checkpoint()
+    total = per_key.select(F.sum(name)).scalar()
     return per_key.where(F.col(name) >= F.lit(share) * total)
