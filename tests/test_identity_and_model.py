@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidlens.operators.components import component_labels
-from bidlens.plans import identity, propensity
+from bidlens.plans import identity, identity_sql, propensity
 from bidlens.schema import AD_LOG_SCHEMA, IDENTITY_COLUMNS
+from tests.compare import assert_same, duck
 from tests.conftest import sf_dir
 
 
@@ -93,3 +94,13 @@ def test_click_model_on_the_log_is_calibrated(spark):
     quality = propensity.evaluate(scored)
     assert quality["log_loss"] < quality["base_rate_log_loss"] * 1.05
     assert scored.count() > 0
+
+
+@pytest.mark.parametrize("job,query", [
+    (identity.device_identity_graph, identity_sql.IDENTITY_GRAPH_SQL),
+    (identity.users_by_province, identity_sql.USERS_BY_PROVINCE_SQL),
+    (identity.users_by_app, identity_sql.USERS_BY_APP_SQL),
+], ids=["graph", "by_province", "by_app"])
+def test_identity_matches_sql(spark, job, query):
+    folder = sf_dir("sf0.1")
+    assert_same(job(spark, folder), duck(folder), query)
