@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidlens.session import shared_root
+
 # Rounds after which the loop gives up with an error rather than return a
 # partial labelling; the algorithm needs O(log^2 n) rounds.
 MAX_ROUNDS = 200
@@ -69,6 +71,7 @@ def component_edges(edges: DataFrame) -> DataFrame:
     ``edges`` has columns ``a`` and ``b`` of one comparable type; direction and
     repeats do not matter, and self-loops are ignored.
     """
+    shared_root(edges.sparkSession)
     current = (
         edges.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidlens.session import shared_root
+
 # Relative standard deviation of the distinct-count estimates; 10% error is
 # ten standard deviations away.
 DISTINCT_RSD = 0.01
@@ -46,6 +48,7 @@ def heavy_hitters(df: DataFrame, key: Column | str, weight: Column, share: float
     scalar subquery over the per-key sums) and the filter read the log in one scan,
     and no row is joined or funnelled to compute the total.
     """
+    shared_root(df.sparkSession)
     per_key = df.groupBy(key).agg(F.sum(weight).alias(name)).checkpoint()
     total = per_key.select(F.sum(name)).scalar()
     return per_key.where(F.col(name) >= F.lit(share) * total)

@@ -20,7 +20,7 @@ from bidlens.operators import lookup
 from bidlens.operators.report import by_requests, metric_report, preview
 from bidlens.plans.reports import isp_report, location_report
 from bidlens.schema import AD_LOG_FIELDS
-from bidlens.session import run_folder
+from bidlens.session import run_folder, shared_root
 from bidlens.sinks.files import write_parquet
 from bidlens.sinks.jdbc import append_jdbc, read_jdbc
 from bidlens.sources import log_text
@@ -169,6 +169,7 @@ def sink_parquet_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 def sink_jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append region counts to a fresh database table twice; returns the table, holding each row twice."""
     table = f"region_counts_{uuid.uuid4().hex[:12]}"
+    shared_root(spark)
     counts = count_by_region(spark, folder).checkpoint()
     append_jdbc(counts, table)
     append_jdbc(counts, table)

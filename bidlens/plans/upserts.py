@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.time import event_day
 from bidlens.plans.exports import REGION_COUNTS_SCHEMA, REGION_KEYS, region_counts
-from bidlens.session import run_folder
+from bidlens.session import run_folder, shared_root
 from bidlens.sinks.versioned import VersionedTable
 from bidlens.sources.tables import read_events
 
@@ -42,6 +42,7 @@ def region_counts_upsert(spark: SparkSession, folder: str, target: str | None =
     delivery then merges its own small slice.
     """
     table = VersionedTable(spark, target or run_folder(spark, "region_counts"), REGION_COUNTS_SCHEMA)
+    shared_root(spark)
     daily = (
         read_events(spark, folder)
         .groupBy(event_day().alias("day"), *REGION_KEYS)

@@ -14,6 +14,7 @@ that process sees: right for local runs and tests, not for a cluster.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,12 +28,20 @@ _DRIVERS = {
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; jobs that write need one."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder; jobs that write or checkpoint need one.
+
+    A cluster session must name it in ``spark.checkpoint.dir``. A local-mode
+    session without one (a single machine, as in tests) gets a fresh folder.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "this job writes tables: set spark.checkpoint.dir to a folder all executors share"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "this job writes tables: set spark.checkpoint.dir to a folder all executors share"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="bidlens-checkpoints-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
