@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from bidlens.session import shared_root
 
-# Relative standard deviation of the distinct-count estimates; 10% error is
-# ten standard deviations away.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count estimates; a 10% error is
+# five standard deviations away, with 4,096 registers per group.
+DISTINCT_RSD = 0.02
 # Rank accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 

@@ -166,22 +166,22 @@ SELECT 2, NULL, NULL, {METRICS_SQL} {_FROM}
 """
 
 # Date in the first ten characters of requestdate, when valid.
-_DAY_SQL = """CASE WHEN regexp_full_match(substr(requestdate, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}')
+EVENT_DAY_SQL = """CASE WHEN regexp_full_match(substr(requestdate, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}')
   THEN try_strptime(replace(substr(requestdate, 1, 10), '/', '-'), '%Y-%m-%d')::DATE END"""
 
 # Event time of requestdate, when valid.
-_TIME_SQL = """CASE WHEN regexp_full_match(requestdate, '([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}) [0-9]{2}:[0-9]{2}:[0-9]{2}')
+EVENT_TIME_SQL = """CASE WHEN regexp_full_match(requestdate, '([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}) [0-9]{2}:[0-9]{2}:[0-9]{2}')
   THEN try_strptime(replace(substr(requestdate, 1, 10), '/', '-') || substr(requestdate, 11), '%Y-%m-%d %H:%M:%S') END"""
 
 LOCATION_BY_DAY_REPORT_SQL = f"""
 SELECT day, provincename, cityname, {METRICS_SQL}
-FROM (SELECT *, {_DAY_SQL} AS day FROM ({SCORED_EVENTS_SQL})) scored
+FROM (SELECT *, {EVENT_DAY_SQL} AS day FROM ({SCORED_EVENTS_SQL})) scored
 GROUP BY day, provincename, cityname
 """
 
 HOURLY_REPORT_SQL = f"""
 SELECT CAST(t AS DATE) AS day, CAST(hour(t) AS INT) AS hour, {METRICS_SQL}
-FROM (SELECT *, {_TIME_SQL} AS t FROM ({SCORED_EVENTS_SQL})) scored
+FROM (SELECT *, {EVENT_TIME_SQL} AS t FROM ({SCORED_EVENTS_SQL})) scored
 GROUP BY day, hour
 """
 
@@ -199,7 +199,7 @@ GROUP BY ispname, networkmannername
 
 CHANNEL_BY_DAY_REPORT_SQL = f"""
 SELECT adplatformproviderid, day, {METRICS_SQL}
-FROM (SELECT *, {_DAY_SQL} AS day {_LABELLED}) scored
+FROM (SELECT *, {EVENT_DAY_SQL} AS day {_LABELLED}) scored
 GROUP BY adplatformproviderid, day
 """
 

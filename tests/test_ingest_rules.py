@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from bidlens.functions.coerce import coerce_double, coerce_int
+from bidlens.functions.coerce import coerce_double, coerce_int, parse_double, parses
 from bidlens.functions.text import field_count
 from bidlens.plans.ingest import coercion_audit, ingest_log, rejected_lines
 from bidlens.schema import AD_LOG_FIELDS, COLUMN_NAMES
@@ -115,3 +115,11 @@ def test_rejected_lines_and_audit(spark):
     assert audit["adorderid"] == ("int", 0, 1)
     assert audit["adprice"] == ("double", 1, 0)
     assert audit["requestmode"] == ("int", 0, 0)
+
+
+@pytest.mark.parametrize("text,want", DOUBLE_CASES)
+def test_double_validity_agrees_with_value(spark, text, want):
+    row = spark.createDataFrame([(text,)], "t string").select(
+        parses("t", "double").alias("ok"), parse_double("t").isNotNull().alias("has_value")
+    ).first()
+    assert row.ok == row.has_value
