@@ -16,10 +16,13 @@ A bid whose ``iswin`` is neither 0 nor 1, or that won for an order other than
 because guessing would misstate money; ``on_undefined="bid_only"`` counts it as
 a bid without a win instead.
 
-Money is summed exactly: finite prices as ``decimal`` rounded to 6 places, so a
-total does not depend on row order or partitioning, and divided by 1000 once.
-Non-finite or huge prices are summed as doubles beside it, so NaN and infinity
-still propagate as a double sum would.
+Money is summed exactly: each price is rounded to a whole number of
+micro-units (6 decimal places, halves rounded up) and split into a high and a low 20-bit part,
+and both parts are summed as ``bigint``, which hash aggregation updates in
+place. The group total is recombined once, exactly, and divided by 1000 once,
+so it does not depend on row order or partitioning. Non-finite prices and
+prices of 10 million or more are summed as doubles beside it, so NaN and
+infinity still propagate as a double sum would.
 """
 
 from __future__ import annotations
@@ -54,8 +57,12 @@ METRIC_INPUTS = [
 
 ON_UNDEFINED = ("error", "bid_only")
 
-# Prices below this magnitude are summed exactly as decimal(24, 6).
-_EXACT_PRICE_LIMIT = 1e15
+# Prices below this magnitude are summed exactly in micro-units.
+_EXACT_PRICE_LIMIT = 1e7
+_MICRO = 1_000_000
+# Micro-units are split at this bit: each part stays small enough that a group
+# of up to about 10^12 rows sums without overflowing a bigint.
+_SPLIT_BITS = 20
 
 
 def num(name: str) -> Column:
@@ -137,27 +144,46 @@ def row_metrics(on_undefined: str = "error") -> list[Column]:
     return counts + money
 
 
+def _micro_parts(p: Column, take: Column) -> tuple[Column, Column, Column]:
+    """High and low micro-unit parts of exact prices, and the other prices, where ``take`` holds."""
+    exact = F.abs(p) < _EXACT_PRICE_LIMIT
+    micro = F.floor(p * _MICRO + 0.5)
+    high = F.shiftright(micro, _SPLIT_BITS)
+    low = micro - F.shiftleft(high, _SPLIT_BITS)
+    return (
+        F.when(take & exact, high),
+        F.when(take & exact, low),
+        F.when(take & ~exact, p),
+    )
+
+
+def _money_total(high_sum: Column, low_sum: Column, other_sum: Column) -> Column:
+    """``(sum of prices) / 1000`` from the summed parts, recombined exactly."""
+    micro = F.coalesce(high_sum, F.lit(0)).cast("decimal(38,0)") * F.lit(1 << _SPLIT_BITS) + F.coalesce(
+        low_sum, F.lit(0)
+    )
+    return (micro.cast("double") / _MICRO + F.coalesce(other_sum, F.lit(0.0))) / 1000
+
+
 def money_sum(price_column: str, win: Column) -> Column:
     """Exact sum of ``price / 1000`` over rows where ``win`` holds, as a double."""
-    p = price(price_column)
-    exact = F.abs(p) < _EXACT_PRICE_LIMIT
-    exact_sum = F.sum(F.when(win & exact, p.cast("decimal(24,6)")))
-    other_sum = F.sum(F.when(win & ~exact, p))
-    total = F.coalesce(exact_sum.cast("double"), F.lit(0.0)) + F.coalesce(other_sum, F.lit(0.0))
-    return total / 1000
+    high, low, other = _micro_parts(price(price_column), win)
+    return _money_total(F.sum(high), F.sum(low), F.sum(other))
 
 
 # Names of the per-row scored columns that :func:`scored_columns` adds.
 _SCORED = {name: f"_m_{name}" for name in COUNT_METRICS}
 _MONEY_PARTS = {
-    "ad_spend": ("winprice", "_m_spend_exact", "_m_spend_other"),
-    "ad_cost": ("adpayment", "_m_cost_exact", "_m_cost_other"),
+    "ad_spend": ("winprice", "_m_spend"),
+    "ad_cost": ("adpayment", "_m_cost"),
 }
-SCORED_COLUMNS = list(_SCORED.values()) + [c for _, e, o in _MONEY_PARTS.values() for c in (e, o)]
+SCORED_COLUMNS = list(_SCORED.values()) + [
+    f"{prefix}_{part}" for _, prefix in _MONEY_PARTS.values() for part in ("high", "low", "other")
+]
 
 
 def scored_columns(on_undefined: str = "error") -> list[Column]:
-    """Per-row metric inputs, computed once per row: seven flags and the win prices.
+    """Per-row metric inputs, computed once per row: seven flags and the win price parts.
 
     Select these beside the keys, then aggregate with :func:`scored_aggregates`;
     every rule (and the undefined-auction check) is then evaluated once per row
@@ -166,21 +192,19 @@ def scored_columns(on_undefined: str = "error") -> list[Column]:
     flags = metric_flags(on_undefined)
     win = flags["wins"]
     cols = [flag.alias(_SCORED[name]) for name, flag in flags.items()]
-    for price_column, exact_name, other_name in _MONEY_PARTS.values():
-        p = price(price_column)
-        exact = F.abs(p) < _EXACT_PRICE_LIMIT
-        cols.append(F.when(win & exact, p.cast("decimal(24,6)")).alias(exact_name))
-        cols.append(F.when(win & ~exact, p).alias(other_name))
+    for price_column, prefix in _MONEY_PARTS.values():
+        high, low, other = _micro_parts(price(price_column), win)
+        cols += [high.alias(f"{prefix}_high"), low.alias(f"{prefix}_low"), other.alias(f"{prefix}_other")]
     return cols
 
 
 def scored_aggregates() -> list[Column]:
     """The nine metric aggregates over :func:`scored_columns`, aliased and in report order."""
     counts = [F.count_if(F.col(_SCORED[name])).alias(name) for name in COUNT_METRICS]
-    money = []
-    for name, (_, exact_name, other_name) in _MONEY_PARTS.items():
-        total = F.coalesce(F.sum(exact_name).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(other_name), F.lit(0.0))
-        money.append((total / 1000).alias(name))
+    money = [
+        _money_total(F.sum(f"{prefix}_high"), F.sum(f"{prefix}_low"), F.sum(f"{prefix}_other")).alias(name)
+        for name, (_, prefix) in _MONEY_PARTS.items()
+    ]
     return counts + money
 
 

@@ -102,3 +102,23 @@ def test_null_keys_are_groups_and_sorted_first(spark):
     report = location_report(spark.createDataFrame(rows, COLUMNS)).collect()
     keys = [(r.provincename, r.cityname, r.original_requests) for r in report]
     assert keys == [("a", None, 2), (None, "x", 1), ("", "x", 1), ("a", "", 1)]
+
+
+def test_money_parts_recombine_exactly(spark):
+    from decimal import Decimal
+
+    won = ("won", 1, 3, 1, 1, 1, 1, 1, None)
+    prices = [-1.5, 1048576.123456, 0.000001, 9999999.999999, 2.0 ** 20 / 1e6, 3.25] * 7
+    data = [(*won[1:8], p, -p, "s", "p", "c") for p in prices]
+    got = location_report(spark.createDataFrame(data, COLUMNS)).first()
+    exact = sum(Decimal(repr(p)) for p in prices)
+    assert got["ad_spend"] == float(exact) / 1000
+    assert got["ad_cost"] == -got["ad_spend"]
+
+
+def test_huge_and_nan_prices_fall_back_to_double(spark):
+    won = ("won", 1, 3, 1, 1, 1, 1, 1, None)
+    data = [(*won[1:8], p, float("nan"), "s", "p", "c") for p in [1e12, 2.5]]
+    got = location_report(spark.createDataFrame(data, COLUMNS)).first()
+    assert got["ad_spend"] == (2.5 + 1e12) / 1000
+    assert got["ad_cost"] != got["ad_cost"]
