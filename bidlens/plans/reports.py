@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.functions import labels
-from bidlens.functions.metrics import METRIC_COLUMNS, num, row_metrics
+from bidlens.functions.metrics import METRIC_COLUMNS, METRIC_INPUTS, num, row_metrics
 from bidlens.functions.time import event_date, event_day, event_hour
 from bidlens.operators import lookup
-from bidlens.operators.dedup import drop_exact_repeats
+from bidlens.operators.dedup import distinct_rows
 from bidlens.operators.report import metric_report, metric_totals, preview, rollup_report
 from bidlens.sources.app_dict import resolve_app_dict
 from bidlens.sources.tables import read_app_dict_lines, read_events
@@ -202,9 +202,19 @@ def report_app_id(spark: SparkSession, folder: str) -> DataFrame:
     return app_id_report(read_events(spark, folder))
 
 
+def deduped_location_report(events: DataFrame, on_undefined: str = "error") -> DataFrame:
+    """The location report over one copy of each distinct full row.
+
+    Repeats are found on a digest of all columns, and only the location and
+    the metric inputs travel through the shuffle.
+    """
+    unique = distinct_rows(events, ["provincename", "cityname", *METRIC_INPUTS])
+    return location_report(unique, on_undefined=on_undefined)
+
+
 def report_location_deduped(spark: SparkSession, folder: str) -> DataFrame:
     """Nine metrics per province and city after removing exact repeated rows."""
-    return location_report(drop_exact_repeats(read_events(spark, folder)))
+    return deduped_location_report(read_events(spark, folder))
 
 
 def report_location_rollup(spark: SparkSession, folder: str) -> DataFrame:
