@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bidlens.functions import coerce as C
 from bidlens.functions.metrics import is_undefined_auction
 from bidlens.functions.text import field_count, split_fields
-from bidlens.functions.time import event_epoch_seconds, wall_clock_date, wall_clock_micros
+from bidlens.functions.time import event_day, event_epoch_seconds, wall_clock_date, wall_clock_micros
 from bidlens.schema import FIELD_COUNT, FIELD_INDEX, NUMERIC_FIELDS
 from bidlens.session import run_folder
 from bidlens.sinks.files import write_parquet
@@ -114,10 +114,16 @@ def late_lines(lines: DataFrame) -> DataFrame:
 # --- jobs ---------------------------------------------------------------------------
 
 
-def ingest_log(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Text log files at ``source`` to typed Parquet at ``target`` (replaced); returns the table."""
-    lines = log_text.read_text_log(spark, source)
-    write_parquet(log_text.parse_log(lines), target)
+def ingest_log(spark: SparkSession, source: str, target: str, by_day: bool = False) -> DataFrame:
+    """Text log files at ``source`` to typed Parquet at ``target`` (replaced); returns the table.
+
+    With ``by_day``, the table is partitioned by ``event_day`` (the valid date
+    of ``requestdate``, or NULL), so daily reports read only their days.
+    """
+    typed = log_text.parse_log(log_text.read_text_log(spark, source))
+    if by_day:
+        typed = typed.withColumn("event_day", event_day())
+    write_parquet(typed, target, partition_by=["event_day"] if by_day else None)
     return spark.read.parquet(target)
 
 

@@ -6,9 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write Snappy Parquet; ``overwrite`` replaces the target."""
-    df.write.mode(mode).option("compression", "snappy").parquet(path)
+def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+    """Write Snappy Parquet; ``overwrite`` replaces the target.
+
+    With ``partition_by``, readers that filter on those columns skip whole
+    directories. Each task sorts its own rows by them and writes one file per
+    directory it holds, so no shuffle funnels a large directory (a whole day of
+    events) into one task; ``spark.sql.files.maxRecordsPerFile`` bounds file size.
+    """
+    writer_input = df.sortWithinPartitions(*partition_by) if partition_by else df
+    writer = writer_input.write.mode(mode).option("compression", "snappy")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def write_partitioned_json(df: DataFrame, path: str, keys: list[str], mode: str = "overwrite") -> None:

@@ -1,8 +1,11 @@
 """Hand-derived cases for line splitting, record shape and number coercion."""
 
+import datetime
 import math
+import pathlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from bidlens.functions.coerce import coerce_double, coerce_int, parse_double, parses
 from bidlens.functions.text import field_count
@@ -123,3 +126,18 @@ def test_double_validity_agrees_with_value(spark, text, want):
         parses("t", "double").alias("ok"), parse_double("t").isNotNull().alias("has_value")
     ).first()
     assert row.ok == row.has_value
+
+
+def test_ingest_by_day_partitions(spark, scratch):
+    numbered = _numbered()
+    dated = list(numbered)
+    dated[11] = "2026-12-02 10:00:00"
+    text = [_line(numbered), _line(dated), _line(dated)]
+    src = f"{scratch}/text"
+    spark.createDataFrame([(t,) for t in text], "value string").coalesce(1).write.text(src)
+    table = ingest_log(spark, src, f"{scratch}/parquet", by_day=True)
+    days = {r.event_day: r.n for r in table.groupBy("event_day").agg(F.count("*").alias("n")).collect()}
+    assert days == {None: 1, datetime.date(2026, 12, 2): 2}
+    assert sorted(p.name for p in (pathlib.Path(scratch) / "parquet").iterdir() if p.is_dir()) == [
+        "event_day=2026-12-02", "event_day=__HIVE_DEFAULT_PARTITION__"
+    ]
