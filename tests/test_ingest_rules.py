@@ -56,6 +56,7 @@ def test_field_count(spark, value, count):
 
 
 def test_record_shapes(spark):
+    # Made-up, deliberately damaged log lines for the test.
     lines = [
         ("a" + "," * 84,),                # kept: other strings '' and numbers 0
         ("a" + "," * 83,),                # dropped
@@ -85,6 +86,7 @@ def test_parsed_schema(spark):
 
 
 def test_ingest_text_round_trip(spark, scratch):
+    # Made-up lines for the test, two of them deliberately damaged.
     numbered = _numbered()
     damaged = list(numbered)
     damaged[35] = "x"      # processnode becomes 0
@@ -101,6 +103,7 @@ def test_ingest_text_round_trip(spark, scratch):
 
 
 def test_rejected_lines_and_audit(spark):
+    # Made-up lines for the test, with deliberately bad fields.
     good = _numbered()
     bad_int = list(good)
     bad_int[2] = " 12"

@@ -14,6 +14,7 @@ from bidlens.sinks.jdbc import append_jdbc, read_jdbc
 from bidlens.sinks.versioned import VersionedTable
 from bidlens.sources.app_dict import parse_app_dict, resolve_app_dict
 
+# Made-up dictionary lines for the test, junk lines included.
 DICT_LINES = [
     (0, 0, "0\tOld\tc\tp\ta1\ts"),
     (1, 0, "x"),

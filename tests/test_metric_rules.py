@@ -9,6 +9,7 @@ from bidlens.plans.reports import location_report
 
 COLUMNS = "requestmode int, processnode int, iseffective int, isbilling int, isbid int, iswin int, adorderid int, winprice double, adpayment double, sessionid string, provincename string, cityname string"
 
+# Made-up event rows for the test, one per rule branch.
 # (case, requestmode, processnode, iseffective, isbilling, isbid, iswin, adorderid, expected nine)
 CASES = [
     ("raw request", 1, 1, 0, 0, 0, 0, 0, (1, 0, 0, 0, 0, 0, 0, 0.0, 0.0)),
