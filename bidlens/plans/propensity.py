@@ -9,9 +9,10 @@ label, network name and device label, one-hot encoded by feature hashing (no
 dictionary pass, any cardinality), feeding an L2-regularised logistic
 regression trained with Spark ML's distributed optimiser.
 
-Sessions are split, whole, into five folds by a hash of ``sessionid``: four
-train the model and the fifth is scored, so no ad's rows sit on both sides.
-Every impression row is used.
+Scores are cross-fitted: sessions are split, whole, into three folds by a
+hash of ``sessionid``, and each fold is scored by a model trained on the
+other two. Every impression row gets an out-of-sample probability, and no
+ad's rows sit on both sides of a fit.
 """
 
 from __future__ import annotations
@@ -31,11 +32,11 @@ from bidlens.functions.metrics import exposure_flags
 from bidlens.sources.tables import read_events
 
 FEATURES = ["appid", "provincename", "cityname", "ispname", "networkmannername", "device_label"]
-FOLDS = 5
+FOLDS = 3
 HASH_BITS = 18
 
 
-def impressions(events: DataFrame) -> DataFrame:
+def impressions(events: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Impression rows with their features, label ``clicked`` and fold."""
     flags = exposure_flags()
     rows = events.where(flags["impressions"]).select(
@@ -48,7 +49,7 @@ def impressions(events: DataFrame) -> DataFrame:
         labels.device_label().alias("device_label"),
         F.when(flags["clicks"], 1.0).otherwise(0.0).alias("clicked"),
     )
-    return rows.withColumn("fold", F.pmod(F.xxhash64("sessionid"), F.lit(FOLDS)).cast("int"))
+    return rows.withColumn("fold", F.pmod(F.xxhash64("sessionid"), F.lit(folds)).cast("int"))
 
 
 def fit(training: DataFrame, reg_param: float = 0.05, max_iter: int = 30) -> PipelineModel:
@@ -68,11 +69,15 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def held_out_scores(events: DataFrame, held_out_fold: int = 0) -> DataFrame:
-    """Train on four folds and score the held-out fold."""
-    rows = impressions(events).cache()
-    model = fit(rows.where(F.col("fold") != held_out_fold))
-    return score(model, rows.where(F.col("fold") == held_out_fold)).drop("fold")
+def cross_fitted_scores(events: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Every impression row scored by a model that did not see its session."""
+    rows = impressions(events, folds).cache()
+    scored = None
+    for fold in range(folds):
+        model = fit(rows.where(F.col("fold") != fold))
+        part = score(model, rows.where(F.col("fold") == fold))
+        scored = part if scored is None else scored.unionByName(part)
+    return scored.drop("fold")
 
 
 def evaluate(scored: DataFrame) -> dict[str, float]:
@@ -91,5 +96,5 @@ def evaluate(scored: DataFrame) -> dict[str, float]:
 
 
 def click_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out impressions with the learned click probability."""
-    return held_out_scores(read_events(spark, folder))
+    """Every impression with its cross-fitted click probability."""
+    return cross_fitted_scores(read_events(spark, folder))

@@ -81,7 +81,7 @@ def test_click_model_learns_planted_signal(spark):
         row.update(sessionid=f"s{i}", appid=app, provincename="p", cityname="c", ispname="移动",
                    networkmannername="4G", devicetype=1, iseffective=1, requestmode=3 if clicked else 2)
         rows.append(tuple(row[n] for n in names))
-    scored = propensity.held_out_scores(spark.createDataFrame(rows, AD_LOG_SCHEMA))
+    scored = propensity.cross_fitted_scores(spark.createDataFrame(rows, AD_LOG_SCHEMA))
     quality = propensity.evaluate(scored)
     assert quality["auc"] > 0.8
     assert quality["log_loss"] < quality["base_rate_log_loss"]
@@ -93,7 +93,8 @@ def test_click_model_on_the_log_is_calibrated(spark):
     scored = propensity.click_propensity_model(spark, sf_dir("sf0.01"))
     quality = propensity.evaluate(scored)
     assert quality["log_loss"] < quality["base_rate_log_loss"] * 1.05
-    assert scored.count() > 0
+    events = spark.read.parquet(f"{sf_dir('sf0.01')}/ad_events.parquet")
+    assert scored.count() == propensity.impressions(events).count()
 
 
 @pytest.mark.parametrize("job,query", [
