@@ -9,7 +9,7 @@ from bidlens.operators.lookup import with_resolved_names
 from bidlens.plans.dictionary import apply_dictionary_batch, APP_TABLE_SCHEMA
 from bidlens.plans.exports import REGION_COUNTS_SCHEMA, REGION_KEYS, region_counts
 from bidlens.plans.upserts import add_region_counts
-from bidlens.sinks.files import read_partitioned_json, write_partitioned_json
+from bidlens.sinks.files import read_partitioned_json, write_parquet, write_partitioned_json
 from bidlens.sinks.jdbc import append_jdbc, read_jdbc
 from bidlens.sinks.versioned import VersionedTable
 from bidlens.sources.app_dict import parse_app_dict, resolve_app_dict
@@ -109,3 +109,13 @@ def test_app_table_batches(spark, scratch):
     assert not apply_dictionary_batch(table, entries, 0)
     got = {r.appid: (r.appname, r.batch) for r in table.read().collect()}
     assert got == {"a1": ("New", 1), "a2": ("", 0)}
+
+
+def test_parquet_overwrite_replaces(spark, scratch):
+    path = f"{scratch}/table"
+    rows = _places(spark)
+    write_parquet(rows, path)
+    write_parquet(rows.limit(3), path)
+    assert spark.read.parquet(path).count() == 3
+    write_parquet(rows, path, mode="append")
+    assert spark.read.parquet(path).count() == 3 + rows.count()
