@@ -5,4 +5,33 @@ impression, click, bid, win, spend and cost metrics by location, carrier,
 network, device, operating system, channel, app or any column; region counts
 and reports are exported to JDBC tables, JSON and Parquet; streams keep the
 reports current as files arrive.
+
+The most used pieces are importable from here; every job lives in
+:mod:`bidlens.plans` and :mod:`bidlens.streaming`.
 """
+
+from bidlens.functions.metrics import METRIC_COLUMNS, metric_aggregates, row_metrics
+from bidlens.operators.lookup import with_resolved_names
+from bidlens.operators.report import metric_report, metric_totals, preview, rollup_report
+from bidlens.schema import AD_LOG_SCHEMA
+from bidlens.sources.app_dict import resolve_app_dict
+from bidlens.sources.log_text import parse_log, read_text_log
+from bidlens.sources.tables import read_app_dict_lines, read_events, read_lines
+
+__all__ = [
+    "AD_LOG_SCHEMA",
+    "METRIC_COLUMNS",
+    "metric_aggregates",
+    "metric_report",
+    "metric_totals",
+    "parse_log",
+    "preview",
+    "read_app_dict_lines",
+    "read_events",
+    "read_lines",
+    "read_text_log",
+    "resolve_app_dict",
+    "rollup_report",
+    "row_metrics",
+    "with_resolved_names",
+]
