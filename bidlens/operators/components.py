@@ -14,7 +14,7 @@ O(log^2 n) rounds to one star per component centred on its least node. Each
 round is a few grouped aggregations and joins on the node key, so it scales
 with the edge count; a hub node is a skewed join key that adaptive execution
 splits. The edge set is checkpointed every round to cut lineage, and the loop
-runs until the edge set stops changing.
+runs until every component is a star.
 """
 
 from __future__ import annotations
@@ -58,11 +58,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(centres).distinct()
 
 
-def _same(old: DataFrame, new: DataFrame) -> bool:
-    """Whether two distinct edge sets are equal: same size and no new edge missing from the old."""
-    if old.count() != new.count():
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every node has at most one edge and no edge target has an edge of its own.
+
+    Edges always point from a larger node to a smaller one, so such an edge set
+    is a set of stars, each centred on its least node; as the rewrites keep
+    components intact, each star is then a whole component and the rounds are done.
+    """
+    if not edges.groupBy("a").count().where(F.col("count") > 1).isEmpty():
         return False
-    return new.join(old, ["a", "b"], "left_anti").isEmpty()
+    sources = edges.select(F.col("a").alias("b"))
+    return edges.join(sources, "b", "left_semi").isEmpty()
 
 
 def component_edges(edges: DataFrame) -> DataFrame:
@@ -79,10 +85,9 @@ def component_edges(edges: DataFrame) -> DataFrame:
         .checkpoint()
     )
     for _ in range(MAX_ROUNDS):
-        stepped = _small_star(_large_star(current)).checkpoint()
-        if _same(current, stepped):
-            return stepped
-        current = stepped
+        current = _small_star(_large_star(current)).checkpoint()
+        if _is_star_forest(current):
+            return current
     raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
 
 

@@ -46,6 +46,19 @@ def test_components_of_a_long_chain(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("pairs", [
+    [("5", "1"), ("5", "3"), ("6", "2"), ("6", "3")],
+    [("2", "1"), ("3", "2"), ("4", "3"), ("5", "4"), ("9", "8")],
+    [("1", "1")],
+    [],
+], ids=["two-stars-sharing-a-leaf", "chains", "self-loop", "empty"])
+def test_components_of_small_graphs(spark, pairs):
+    edges = spark.createDataFrame(pairs, "a string, b string")
+    nodes = spark.createDataFrame([(v,) for p in pairs for v in p] + [("z",)], "node string")
+    got = dict(component_labels(nodes, edges).collect())
+    assert got == _union_find([list(p) for p in pairs] + [["z"]])
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_identity_graph_matches_union_find(spark, scale):
     folder = sf_dir(scale)
