@@ -118,3 +118,20 @@ def test_click_model_on_the_log_is_calibrated(spark):
 def test_identity_matches_sql(spark, job, query):
     folder = sf_dir("sf0.1")
     assert_same(job(spark, folder), duck(folder), query)
+
+
+def test_identity_graph_with_a_hub_on_a_third_of_rows(spark):
+    names = [f.name for f in AD_LOG_SCHEMA.fields]
+    rows = []
+    # Made-up device rows: a third share one mac, the rest form small separate devices.
+    for i in range(3000):
+        row = dict.fromkeys(names)
+        row.update(sessionid=f"s{i}", imei=f"imei{i % 700}", idfa=f"idfa{i % 1100}")
+        if i % 3 == 0:
+            row["mac"] = "02:00:00:00:00:00"
+        rows.append(tuple(row[n] for n in names))
+    events = spark.createDataFrame(rows, AD_LOG_SCHEMA)
+    got = dict(identity.identity_graph(events).collect())
+    want = _union_find([[v for v in (r[names.index(c)] for c in IDENTITY_COLUMNS) if v] for r in rows])
+    assert got == want
+    assert len(set(got.values())) == len(set(want.values()))
