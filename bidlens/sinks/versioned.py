@@ -4,7 +4,7 @@ A versioned table lives in one folder as two Parquet datasets partitioned by
 ``version``:
 
 * ``data``: each version is a full snapshot of the table;
-* ``commits``: one row per delivery applied up to that version.
+* ``commits``: one row per version, naming the delivery it applied.
 
 A version counts only once its commit rows exist, and the commit is written
 after the snapshot, so a job that dies mid-merge leaves no visible change;
@@ -58,14 +58,14 @@ class VersionedTable:
         return _read_or_none(self.spark, self._commits)
 
     def _load(self) -> tuple[int, set[str]]:
-        """The latest committed version and its deliveries, read once per table object."""
+        """The latest committed version and all applied deliveries, read once per table object."""
         if self._state is None:
             commits = self._commit_rows()
             if commits is None:
                 self._state = (0, set())
             else:
-                latest = commits.agg(F.max("version")).first()[0] or 0
-                rows = commits.where(F.col("version") == latest).select("delivery").collect()
+                rows = commits.select("version", "delivery").collect()
+                latest = max((r["version"] for r in rows), default=0)
                 self._state = (int(latest), {r["delivery"] for r in rows})
         return self._state
 
@@ -81,13 +81,14 @@ class VersionedTable:
         return set(self._load()[1])
 
     def read(self) -> DataFrame:
-        """The latest committed snapshot."""
+        """The latest committed snapshot, typed as the table's schema."""
+        empty = self.spark.createDataFrame([], self.schema)
         version = self.latest_version()
-        if version == 0:
-            return self.spark.createDataFrame([], self.schema)
-        data = self.spark.read.parquet(self._data)
-        columns = [f.name for f in self.spark.createDataFrame([], self.schema).schema.fields]
-        return data.where(F.col("version") == version).select(*columns)
+        data = _read_or_none(self.spark, self._data) if version else None
+        if data is None:
+            return empty
+        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in empty.schema.fields]
+        return data.where(F.col("version") == version).select(*typed)
 
     def merge(self, delivery: str, change: Callable[[DataFrame], DataFrame]) -> bool:
         """Apply ``change(current) -> next`` once for ``delivery``; False if already applied."""
@@ -97,9 +98,9 @@ class VersionedTable:
         version = self.latest_version() + 1
         snapshot = change(self.read())
         _overwrite_partition(snapshot.withColumn("version", F.lit(version)), self._data)
-        ledger = self.spark.createDataFrame(
-            [(d,) for d in sorted(done | {delivery})], "delivery string"
-        ).withColumn("version", F.lit(version))
+        ledger = self.spark.createDataFrame([(delivery,)], "delivery string").withColumn(
+            "version", F.lit(version)
+        )
         _overwrite_partition(ledger, self._commits)
         self._state = (version, done | {delivery})
         return True

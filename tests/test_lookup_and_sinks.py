@@ -119,3 +119,13 @@ def test_parquet_overwrite_replaces(spark, scratch):
     assert spark.read.parquet(path).count() == 3
     write_parquet(rows, path, mode="append")
     assert spark.read.parquet(path).count() == 3 + rows.count()
+
+
+def test_versioned_table_starts_with_an_empty_delivery(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/regions", REGION_COUNTS_SCHEMA)
+    assert add_region_counts(table, _places(spark).where(F.lit(False)), "empty")
+    assert table.read().count() == 0
+    assert add_region_counts(table, _places(spark), "full")
+    fresh = VersionedTable(spark, f"{scratch}/regions", REGION_COUNTS_SCHEMA)
+    assert fresh.applied() == {"empty", "full"} and fresh.latest_version() == 2
+    assert fresh.read().count() == region_counts(_places(spark)).count()
