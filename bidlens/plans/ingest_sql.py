@@ -5,6 +5,7 @@ limit is the smaller of (commas + 1) and the length, and 1 for an empty line.
 """
 
 from bidlens.functions.coerce import _DIGITS_FROM, _DIGITS_TO
+from bidlens.schema import AD_LOG_FIELDS
 from bidlens.schema import FIELD_INDEX as _INDEX
 from bidlens.schema import NUMERIC_FIELDS
 
@@ -89,3 +90,37 @@ FROM (
 ) t
 GROUP BY arrival_day
 """
+
+
+def _typed_field(name: str, kind: str) -> str:
+    """One field of a kept line, typed as ingestion types it."""
+    t = f"f[{_INDEX[name] + 1}]"
+    if kind == "string":
+        value = t
+    elif kind == "int":
+        value = _int_field(name)
+    else:
+        trimmed = _TRIMMED.format(t=t)
+        value = (
+            f"CASE WHEN {_DOUBLE_OK.format(t=t)} "
+            f"THEN coalesce(TRY_CAST(regexp_replace({trimmed}, '[fFdD]$', '') AS DOUBLE), 0.0) ELSE 0.0 END"
+        )
+    return f'{value} AS "{name}"'
+
+
+_TYPED = ",\n  ".join(_typed_field(name, kind) for name, kind in AD_LOG_FIELDS)
+_KEPT_SPLIT = f"SELECT line_no, string_split(value, ',') AS f FROM ad_lines WHERE {FIELD_COUNT_SQL} >= 85"
+
+# Every kept line as a typed 85-column record, with its line number.
+TYPED_LINES_SQL = f"SELECT line_no,\n  {_TYPED}\nFROM ({_KEPT_SPLIT})"
+
+# The typed event table that ingestion writes.
+INGESTED_EVENTS_SQL = f"SELECT\n  {_TYPED}\nFROM ({_KEPT_SPLIT})"
+
+COERCED_INTS_SQL = "SELECT line_no, " + ", ".join(
+    _typed_field(n, k) for n, k in AD_LOG_FIELDS if k == "int"
+) + f" FROM ({_KEPT_SPLIT})"
+
+COERCED_DOUBLES_SQL = "SELECT line_no, " + ", ".join(
+    _typed_field(n, k) for n, k in AD_LOG_FIELDS if k == "double"
+) + f" FROM ({_KEPT_SPLIT})"

@@ -19,3 +19,12 @@ CASES = [
 def test_ingest_matches_sql(spark, job, query, scale):
     folder = sf_dir(scale)
     assert_same(job(spark, folder), duck(folder), query)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,query", [
+    (ingest.ingest_lines, sql.TYPED_LINES_SQL),
+], ids=["typed_lines"])
+def test_typed_lines_match_sql(spark, job, query, scale):
+    folder = sf_dir(scale)
+    assert_same(job(spark, folder), duck(folder), query)
