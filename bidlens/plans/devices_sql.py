@@ -18,3 +18,13 @@ SELECT appid, count(*) FILTER (WHERE coalesce(requestmode, 0) = 1) AS original_r
        sum(count(*) FILTER (WHERE coalesce(requestmode, 0) = 1)) OVER () AS total
 FROM ad_events GROUP BY appid
 """
+
+# The exact answer the heavy-hitter job returns: app ids with at least 1% of all
+# original requests, with their exact counts.
+TOP_APPS_SQL = """
+SELECT appid, original_requests FROM (
+  SELECT appid, count(*) FILTER (WHERE coalesce(requestmode, 0) = 1) AS original_requests,
+         sum(count(*) FILTER (WHERE coalesce(requestmode, 0) = 1)) OVER () AS total
+  FROM ad_events GROUP BY appid
+) WHERE original_requests >= 0.01 * total
+"""
