@@ -45,5 +45,6 @@ def row_digest(df: DataFrame) -> Column:
 
 def distinct_rows(df: DataFrame, keep: list[str]) -> DataFrame:
     """The ``keep`` columns of one copy of each distinct full row of ``df``."""
-    digested = df.select(row_digest(df).alias("_row"), *keep)
-    return digested.dropDuplicates(["_row"]).drop("_row")
+    # Equal digests mean equal rows, so grouping on the digest and the kept
+    # columns together forms the same groups and needs no per-column buffers.
+    return df.select(row_digest(df).alias("_row"), *keep).distinct().drop("_row")

@@ -4,7 +4,7 @@ import contextlib
 import io
 import re
 
-from bidlens.plans import exports, reports
+from bidlens.plans import exports, rankings, reports
 from tests.conftest import sf_dir
 
 
@@ -40,3 +40,17 @@ def test_all_dimensions_scan_the_log_once(spark):
     assert plan.count("ad_events.parquet]") == 1
     assert "Expand" in plan
     assert "BroadcastExchange" in plan
+
+
+def test_top_k_per_province_limits_before_the_shuffle(spark):
+    plan = _plan(rankings.top_media_by_spend_per_province(spark, sf_dir("sf0.01")))
+    assert "WindowGroupLimit" in plan
+
+
+def test_dedup_shuffles_the_digest_not_the_row(spark):
+    df = reports.report_location_deduped(spark, sf_dir("sf0.01"))
+    plan = _plan(df)
+    dedup = [int(n) for n, cols in re.findall(r"\(\d+\) Exchange\nInput \[(\d+)\]: \[([^\]]*)\]", plan)
+             if "_row" in cols]
+    assert dedup == [12]  # the digest and the 11 columns the report reads
+    assert "sha2" in plan
