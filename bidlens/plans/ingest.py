@@ -42,26 +42,22 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def coercion_audit(lines: DataFrame) -> DataFrame:
     """Per numeric column: empty fields and other fields that do not parse, over kept lines.
 
-    One pass: 74 conditional counts in a single aggregation (partial before the
-    shuffle), then unpivoted into one row per column.
+    Each kept line is unpivoted into one (column, type, text) row per numeric
+    field, so a single small parse expression (int or double, by type) is
+    evaluated inside generated code, and a grouped count with partial
+    aggregation sums the 37 columns in one pass.
     """
     kept = log_text.with_fields(lines.select("value")).where(log_text.kept())
-    aggs = []
-    for name, kind in NUMERIC_FIELDS:
-        text = field(name)
-        aggs.append(F.count_if(text == "").alias(f"{name}__empty"))
-        aggs.append(F.count_if((text != "") & ~C.parses(text, kind)).alias(f"{name}__bad"))
-    totals = kept.agg(*aggs)
     entries = F.array(*[
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(kind).alias("column_type"),
-            F.col(f"{name}__empty").alias("empty_values"),
-            F.col(f"{name}__bad").alias("bad_values"),
-        )
+        F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("column_type"), field(name).alias("text"))
         for name, kind in NUMERIC_FIELDS
     ])
-    return totals.select(F.inline(entries))
+    text = F.col("text")
+    ok = F.when(F.col("column_type") == "int", C.parses(text, "int")).otherwise(C.parses(text, "double"))
+    return kept.select(F.inline(entries)).groupBy("column_name", "column_type").agg(
+        F.count_if(text == "").alias("empty_values"),
+        F.count_if((text != "") & ~ok).alias("bad_values"),
+    )
 
 
 def undefined_auction_lines(lines: DataFrame) -> DataFrame:
