@@ -33,6 +33,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m bidlens", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("folder")

@@ -43,8 +43,10 @@ def isp_label(ispname: Column | str = "ispname") -> Column:
 
 
 def device_label(devicetype: Column | str = "devicetype") -> Column:
+    """1 phone, 2 tablet, anything else (NULL included) other."""
     return code_label(devicetype, DEVICE_LABELS)
 
 
 def os_label(client: Column | str = "client") -> Column:
+    """1 android, 2 ios, anything else (NULL included) other."""
     return code_label(client, OS_LABELS)

@@ -96,6 +96,7 @@ def exposure_flags() -> dict[str, Column]:
 
 
 def is_bid() -> Column:
+    """A bid: effective, billable and bid placed, NULL read as 0."""
     return (num("iseffective") == 1) & (num("isbilling") == 1) & (num("isbid") == 1)
 
 

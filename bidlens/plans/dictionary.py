@@ -64,6 +64,7 @@ def fill_app_names(spark: SparkSession, folder: str, target: str | None = None)
 
 
 def app_name_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Event rows by where their app name comes from: own, dictionary or fallback."""
     dictionary = resolve_app_dict(read_app_dict_lines(spark, folder))
     return name_coverage(read_events(spark, folder), dictionary)
 

@@ -36,12 +36,15 @@ def users_by(events: DataFrame, key: str, graph: DataFrame | None = None) -> Dat
 
 
 def device_identity_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Every identifier with its unified user."""
     return identity_graph(read_events(spark, folder))
 
 
 def users_by_province(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct unified users per province."""
     return users_by(read_events(spark, folder), "provincename")
 
 
 def users_by_app(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct unified users per app id."""
     return users_by(read_events(spark, folder), "appid")

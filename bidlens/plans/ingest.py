@@ -150,8 +150,10 @@ def validate_ingested_auctions(spark: SparkSession, folder: str, target: str | N
 
 
 def ingest_summary_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines read, kept and dropped per landed file, with the arrival span."""
     return summary_by_file(read_lines(spark, folder))
 
 
 def late_lines_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept, dated and over-a-day-late lines per UTC arrival day."""
     return late_lines(read_lines(spark, folder))

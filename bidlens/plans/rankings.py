@@ -75,21 +75,26 @@ def session_funnels(events: DataFrame) -> DataFrame:
 
 
 def top_media_by_spend_per_province(spark: SparkSession, folder: str) -> DataFrame:
+    """The five app names with the most ad spend in each province."""
     dictionary = resolve_app_dict(read_app_dict_lines(spark, folder))
     return top_media_by_spend(read_events(spark, folder), dictionary)
 
 
 def top_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten province and city pairs with the most original requests."""
     return top_cities_by_requests(read_events(spark, folder))
 
 
 def top_advertisers(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty advertisers with the largest ad spend."""
     return top_advertisers_by_spend(read_events(spark, folder))
 
 
 def price_stats_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Win count and min, max and mean win price per channel."""
     return win_price_stats(read_events(spark, folder))
 
 
 def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, requests, impressions and clicks per session."""
     return session_funnels(read_events(spark, folder))

@@ -25,34 +25,42 @@ from bidlens.sources.tables import read_app_dict_lines, read_events
 
 
 def location_report(events: DataFrame, ordered: bool = True, on_undefined: str = "error") -> DataFrame:
+    """Nine metrics per province and city."""
     return metric_report(events, "provincename", "cityname", ordered=ordered, on_undefined=on_undefined)
 
 
 def isp_report(events: DataFrame, ordered: bool = True, on_undefined: str = "error") -> DataFrame:
+    """Nine metrics per carrier label (unknown folded into other)."""
     return metric_report(events, labels.isp_label().alias("ispname"), ordered=ordered, on_undefined=on_undefined)
 
 
 def network_report(events: DataFrame, ordered: bool = True, on_undefined: str = "error") -> DataFrame:
+    """Nine metrics per raw network type name."""
     return metric_report(events, "networkmannername", ordered=ordered, on_undefined=on_undefined)
 
 
 def device_report(events: DataFrame, ordered: bool = True, on_undefined: str = "error") -> DataFrame:
+    """Nine metrics per device type label."""
     return metric_report(events, labels.device_label().alias("device_label"), ordered=ordered, on_undefined=on_undefined)
 
 
 def os_report(events: DataFrame, ordered: bool = True, on_undefined: str = "error") -> DataFrame:
+    """Nine metrics per operating system label."""
     return metric_report(events, labels.os_label().alias("os_label"), ordered=ordered, on_undefined=on_undefined)
 
 
 def channel_report(events: DataFrame, ordered: bool = True, on_undefined: str = "error") -> DataFrame:
+    """Nine metrics per ad platform provider, NULL read as 0."""
     return metric_report(events, num("adplatformproviderid").alias("adplatformproviderid"), ordered=ordered, on_undefined=on_undefined)
 
 
 def advertiser_report(events: DataFrame, ordered: bool = True, on_undefined: str = "error") -> DataFrame:
+    """Nine metrics per advertiser, NULL read as 0."""
     return metric_report(events, num("advertisersid").alias("advertisersid"), ordered=ordered, on_undefined=on_undefined)
 
 
 def app_id_report(events: DataFrame, ordered: bool = True, on_undefined: str = "error") -> DataFrame:
+    """Nine metrics per raw app id."""
     return metric_report(events, "appid", ordered=ordered, on_undefined=on_undefined)
 
 
@@ -93,14 +101,17 @@ def raw_column_report(events: DataFrame, column: str, ordered: bool = True, on_u
 
 
 def location_rollup_report(events: DataFrame, on_undefined: str = "error") -> DataFrame:
+    """City rows, province subtotals and a grand total, with their rollup level."""
     return rollup_report(events, ["provincename", "cityname"], on_undefined)
 
 
 def location_by_day_report(events: DataFrame, on_undefined: str = "error") -> DataFrame:
+    """Nine metrics per event day (from requestdate's first ten characters), province and city."""
     return metric_report(events, event_day().alias("day"), "provincename", "cityname", ordered=False, on_undefined=on_undefined)
 
 
 def hourly_report(events: DataFrame, on_undefined: str = "error") -> DataFrame:
+    """Nine metrics per UTC event day and hour; undated rows form one group."""
     return metric_report(events, event_date().alias("day"), event_hour().alias("hour"), ordered=False, on_undefined=on_undefined)
 
 
@@ -108,11 +119,13 @@ def media_by_location_report(
     events: DataFrame, dictionary: DataFrame, on_undefined: str = "error",
     broadcast_limit: int | None = lookup.DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
+    """Nine metrics per province and resolved app name."""
     named = lookup.with_resolved_names(events, dictionary, "_resolved", broadcast_limit)
     return metric_report(named, "provincename", F.col("_resolved").alias("appname"), ordered=False, on_undefined=on_undefined)
 
 
 def device_os_report(events: DataFrame, on_undefined: str = "error") -> DataFrame:
+    """Nine metrics per device label and operating system label."""
     return metric_report(
         events, labels.device_label().alias("device_label"), labels.os_label().alias("os_label"),
         ordered=False, on_undefined=on_undefined,
@@ -120,10 +133,12 @@ def device_os_report(events: DataFrame, on_undefined: str = "error") -> DataFram
 
 
 def isp_network_report(events: DataFrame, on_undefined: str = "error") -> DataFrame:
+    """Nine metrics per carrier label and raw network name."""
     return metric_report(events, labels.isp_label().alias("ispname"), "networkmannername", ordered=False, on_undefined=on_undefined)
 
 
 def channel_by_day_report(events: DataFrame, on_undefined: str = "error") -> DataFrame:
+    """Nine metrics per channel and event day."""
     return metric_report(
         events, num("adplatformproviderid").alias("adplatformproviderid"), event_day().alias("day"),
         ordered=False, on_undefined=on_undefined,

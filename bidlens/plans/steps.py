@@ -106,14 +106,17 @@ def metric_auction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_isp(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event's carrier name and label."""
     return read_events(spark, folder).select("sessionid", "ispname", labels.isp_label().alias("isp_label"))
 
 
 def label_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event's device type code and label."""
     return read_events(spark, folder).select("sessionid", "devicetype", labels.device_label().alias("device_label"))
 
 
 def label_os(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event's client code and operating system label."""
     return read_events(spark, folder).select("sessionid", "client", labels.os_label().alias("os_label"))
 
 
