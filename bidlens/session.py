@@ -33,7 +33,17 @@ def shared_root(spark: SparkSession) -> str:
     A cluster session must name it in ``spark.checkpoint.dir``. A local-mode
     session without one (a single machine, as in tests) gets a fresh folder.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a remote (Spark Connect) session: only the setting is visible
+    if sc is None:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError(
+                "this job writes tables: set spark.checkpoint.dir to a folder all executors share"
+            )
+        return root.rstrip("/")
     root = sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
