@@ -17,8 +17,9 @@ from bidlens.session import shared_root
 # Relative standard deviation of the distinct-count estimates; a 10% error is
 # five standard deviations away, with 4,096 registers per group.
 DISTINCT_RSD = 0.02
-# Rank accuracy of the quantile summaries: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Rank accuracy of the quantile summaries: rank error at most n / accuracy,
+# a tenth of the 1% that the quantile reports allow.
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_distinct(df: DataFrame, group: list[Column | str], value: Column, name: str,
