@@ -12,6 +12,8 @@ its rerun rewrites that version in place (dynamic partition overwrite). A
 delivery whose id is already committed is skipped, so applying it again adds
 nothing. Snapshots of small keyed tables (region counts, an app catalogue,
 report totals) are rewritten whole; append-only logs use :class:`BatchLog`.
+Applied deliveries are looked up one by one, so the ledger never travels to the
+driver whole.
 """
 
 from __future__ import annotations
@@ -44,7 +46,8 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self._state: tuple[int, set[str]] | None = None
+        self._latest: int | None = None
+        self._seen: set[str] = set()
 
     @property
     def _data(self) -> str:
@@ -57,28 +60,32 @@ class VersionedTable:
     def _commit_rows(self) -> DataFrame | None:
         return _read_or_none(self.spark, self._commits)
 
-    def _load(self) -> tuple[int, set[str]]:
-        """The latest committed version and all applied deliveries, read once per table object."""
-        if self._state is None:
-            commits = self._commit_rows()
-            if commits is None:
-                self._state = (0, set())
-            else:
-                rows = commits.select("version", "delivery").collect()
-                latest = max((r["version"] for r in rows), default=0)
-                self._state = (int(latest), {r["delivery"] for r in rows})
-        return self._state
-
     def refresh(self) -> None:
         """Forget what was read, so the next call sees other writers' commits."""
-        self._state = None
+        self._latest = None
+        self._seen = set()
 
     def latest_version(self) -> int:
-        return self._load()[0]
-
-    def applied(self) -> set[str]:
-        """Ids of the deliveries in the latest version."""
-        return set(self._load()[1])
+        """The latest committed version, 0 for an empty table (read once per table object)."""
+        if self._latest is None:
+            commits = self._commit_rows()
+            latest = commits.agg(F.max("version")).first()[0] if commits is not None else None
+            self._latest = int(latest or 0)
+        return self._latest
+
+    def is_applied(self, delivery: str) -> bool:
+        """Whether ``delivery`` is committed, asked of the ledger without reading it whole."""
+        if delivery in self._seen:
+            return True
+        commits = self._commit_rows()
+        if commits is None:
+            return False
+        found = not commits.where(
+            (F.col("delivery") == delivery) & (F.col("version") <= self.latest_version())
+        ).isEmpty()
+        if found:
+            self._seen.add(delivery)
+        return found
 
     def read(self) -> DataFrame:
         """The latest committed snapshot, typed as the table's schema."""
@@ -92,8 +99,7 @@ class VersionedTable:
 
     def merge(self, delivery: str, change: Callable[[DataFrame], DataFrame]) -> bool:
         """Apply ``change(current) -> next`` once for ``delivery``; False if already applied."""
-        done = self.applied()
-        if delivery in done:
+        if self.is_applied(delivery):
             return False
         version = self.latest_version() + 1
         snapshot = change(self.read())
@@ -102,7 +108,8 @@ class VersionedTable:
             "version", F.lit(version)
         )
         _overwrite_partition(ledger, self._commits)
-        self._state = (version, done | {delivery})
+        self._latest = version
+        self._seen.add(delivery)
         return True
 
 

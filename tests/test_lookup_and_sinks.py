@@ -127,5 +127,6 @@ def test_versioned_table_starts_with_an_empty_delivery(spark, scratch):
     assert table.read().count() == 0
     assert add_region_counts(table, _places(spark), "full")
     fresh = VersionedTable(spark, f"{scratch}/regions", REGION_COUNTS_SCHEMA)
-    assert fresh.applied() == {"empty", "full"} and fresh.latest_version() == 2
+    assert fresh.is_applied("empty") and fresh.is_applied("full") and not fresh.is_applied("other")
+    assert fresh.latest_version() == 2
     assert fresh.read().count() == region_counts(_places(spark)).count()
