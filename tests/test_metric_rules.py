@@ -2,10 +2,11 @@
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from bidlens.functions.metrics import METRIC_COLUMNS, row_metrics
 from bidlens.operators.report import metric_totals
-from bidlens.plans.reports import location_report
+from bidlens.plans.reports import column_report, location_report, raw_column_report
 
 COLUMNS = "requestmode int, processnode int, iseffective int, isbilling int, isbid int, iswin int, adorderid int, winprice double, adpayment double, sessionid string, provincename string, cityname string"
 
@@ -123,3 +124,12 @@ def test_huge_and_nan_prices_fall_back_to_double(spark):
     got = location_report(spark.createDataFrame(data, COLUMNS)).first()
     assert got["ad_spend"] == (2.5 + 1e12) / 1000
     assert got["ad_cost"] != got["ad_cost"]
+
+
+def test_column_report_with_custom_labels_and_raw_values(spark):
+    rows = [(1, 1, 0, 0, 0, 0, 0, 0.0, 0.0, "s", "p", c) for c in ["1", "2", "2", None, "7"]]
+    df = spark.createDataFrame(rows, COLUMNS).withColumn("slot", F.col("cityname").cast("int"))
+    labelled = {r.label: r.original_requests for r in column_report(df, "slot", {2: "banner"}, "rest").collect()}
+    assert labelled == {"banner": 2, "rest": 3}
+    raw = [(r.slot, r.original_requests) for r in raw_column_report(df, "slot").collect()]
+    assert raw == [(2, 2), (None, 1), (1, 1), (7, 1)]
