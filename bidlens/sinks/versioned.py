@@ -13,7 +13,8 @@ delivery whose id is already committed is skipped, so applying it again adds
 nothing. Snapshots of small keyed tables (region counts, an app catalogue,
 report totals) are rewritten whole; append-only logs use :class:`BatchLog`.
 Applied deliveries are looked up one by one, so the ledger never travels to the
-driver whole.
+driver whole. A table has one writer at a time (a job or a stream's micro-batch
+function); concurrent writers would race for the same version number.
 """
 
 from __future__ import annotations
