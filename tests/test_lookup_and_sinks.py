@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidlens.operators.lookup import with_resolved_names
-from bidlens.plans.dictionary import apply_dictionary_batch, APP_TABLE_SCHEMA
+from bidlens.plans.dictionary import APP_TABLE_SCHEMA, apply_dictionary_batch, name_coverage
 from bidlens.plans.exports import REGION_COUNTS_SCHEMA, REGION_KEYS, region_counts
 from bidlens.plans.upserts import add_region_counts
 from bidlens.sinks.files import read_partitioned_json, write_parquet, write_partitioned_json
@@ -130,3 +130,13 @@ def test_versioned_table_starts_with_an_empty_delivery(spark, scratch):
     assert fresh.is_applied("empty") and fresh.is_applied("full") and not fresh.is_applied("other")
     assert fresh.latest_version() == 2
     assert fresh.read().count() == region_counts(_places(spark)).count()
+
+
+def test_name_coverage_lists_all_sources_even_at_zero(spark):
+    events = spark.createDataFrame([("a1", "Own"), ("a1", ""), ("a1", None)], "appid string, appname string")
+    got = dict(name_coverage(events, resolve_app_dict(_dictionary(spark))).collect())
+    assert got == {"own": 1, "dictionary": 2, "fallback": 0}
+    empty = events.where(F.lit(False))
+    assert dict(name_coverage(empty, resolve_app_dict(_dictionary(spark))).collect()) == {
+        "own": 0, "dictionary": 0, "fallback": 0,
+    }
