@@ -4,8 +4,8 @@
 
 JOB is a job function of ``(spark, folder)`` from one of the plans modules,
 for example ``report_location`` or ``ingest_coercion_audit``; FOLDER is a
-table folder. The result is written as Parquet to ``--out`` (replacing it),
-or its first rows are printed.
+table folder. The result is written as Parquet to ``--out`` (a new folder;
+an existing one is never replaced), or its first rows are printed.
 """
 
 from __future__ import annotations
@@ -37,13 +37,13 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m bidlens", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("folder")
-    parser.add_argument("--out", help="write the result as Parquet here, replacing it")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"bidlens {args.job}").getOrCreate()
     result: DataFrame = find_job(args.job)(spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

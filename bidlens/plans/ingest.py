@@ -111,7 +111,7 @@ def late_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest_log(spark: SparkSession, source: str, target: str, by_day: bool = False) -> DataFrame:
-    """Text log files at ``source`` to typed Parquet at ``target`` (replaced); returns the table.
+    """Text log files at ``source`` to typed Parquet at ``target``, a new folder; returns the table.
 
     With ``by_day``, the table is partitioned by ``event_day`` (the valid date
     of ``requestdate``, or NULL), so daily reports read only their days.

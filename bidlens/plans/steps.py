@@ -161,11 +161,15 @@ def report_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_parquet_overwrite(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the ingested log to Parquet twice at one target; the second write replaces the first."""
+    """Write the ingested log to Parquet twice at one new target; the second write replaces the first.
+
+    The target is a folder this run made, so replacing it removes only files
+    this run wrote.
+    """
     target = run_folder(spark, "parquet_sink")
     typed = log_text.parse_log(read_lines(spark, folder), carry=["line_no"])
     write_parquet(typed, target)
-    write_parquet(typed, target)
+    write_parquet(typed, target, mode="overwrite")
     return spark.read.parquet(target)
 
 

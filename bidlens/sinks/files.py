@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write Snappy Parquet; ``overwrite`` replaces the target.
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """Write Snappy Parquet to a new folder.
+
+    By default an existing target is an error, never removed; ``overwrite`` is
+    for folders the caller itself made in the same run.
 
     With ``partition_by``, readers that filter on those columns skip whole
     directories. Each task sorts its own rows by them and writes one file per
@@ -21,9 +24,11 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     writer.parquet(path)
 
 
-def write_partitioned_json(df: DataFrame, path: str, keys: list[str], mode: str = "overwrite") -> None:
+def write_partitioned_json(df: DataFrame, path: str, keys: list[str], mode: str = "errorifexists") -> None:
     """Write JSON under ``key=<value>`` directories, one file per directory.
 
+    As with :func:`write_parquet`, an existing target is an error by default.
+
     Spark names the directory of both NULL and '' the default partition, so
     each record also keeps its exact key values as ``exact_<key>``: reading
     back with :func:`read_partitioned_json` returns the rows unchanged.

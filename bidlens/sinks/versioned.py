@@ -3,12 +3,15 @@
 A versioned table lives in one folder as two Parquet datasets partitioned by
 ``version``:
 
-* ``data``: each version is a full snapshot of the table;
-* ``commits``: one row per version, naming the delivery it applied.
-
-A version counts only once its commit rows exist, and the commit is written
-after the snapshot, so a job that dies mid-merge leaves no visible change;
-its rerun rewrites that version in place (dynamic partition overwrite). A
+* ``data``: each version is a full snapshot of the table (partitioned by
+  version and attempt);
+* ``commits``: one row per version, naming the delivery it applied and the
+  attempt that holds its snapshot.
+
+Nothing is ever removed: every write appends files under a fresh attempt id.
+A version counts only once its commit row exists, naming the attempt that
+wrote it, and the commit is written after the snapshot, so a job that dies
+mid-merge leaves no visible change and its rerun writes a new attempt. A
 delivery whose id is already committed is skipped, so applying it again adds
 nothing. Snapshots of small keyed tables (region counts, an app catalogue,
 report totals) are rewritten whole; append-only logs use :class:`BatchLog`.
@@ -19,6 +22,7 @@ function); concurrent writers would race for the same version number.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -35,9 +39,8 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _overwrite_partition(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("version").parquet(path))
+def _append(df: DataFrame, path: str, *partitions: str) -> None:
+    df.write.mode("append").partitionBy(*partitions).parquet(path)
 
 
 class VersionedTable:
@@ -47,7 +50,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self._latest: int | None = None
+        self._latest: tuple[int, str | None] | None = None
         self._seen: set[str] = set()
 
     @property
@@ -66,14 +69,20 @@ class VersionedTable:
         self._latest = None
         self._seen = set()
 
-    def latest_version(self) -> int:
-        """The latest committed version, 0 for an empty table (read once per table object)."""
+    def _latest_commit(self) -> tuple[int, str | None]:
+        """The latest committed version and its attempt (read once per table object)."""
         if self._latest is None:
             commits = self._commit_rows()
-            latest = commits.agg(F.max("version")).first()[0] if commits is not None else None
-            self._latest = int(latest or 0)
+            row = None
+            if commits is not None:
+                row = commits.agg(F.max_by(F.struct("version", "attempt"), "version").alias("c")).first()["c"]
+            self._latest = (int(row["version"]), row["attempt"]) if row is not None else (0, None)
         return self._latest
 
+    def latest_version(self) -> int:
+        """The latest committed version, 0 for an empty table."""
+        return self._latest_commit()[0]
+
     def is_applied(self, delivery: str) -> bool:
         """Whether ``delivery`` is committed, asked of the ledger without reading it whole."""
         if delivery in self._seen:
@@ -91,34 +100,38 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The latest committed snapshot, typed as the table's schema."""
         empty = self.spark.createDataFrame([], self.schema)
-        version = self.latest_version()
+        version, attempt = self._latest_commit()
         data = _read_or_none(self.spark, self._data) if version else None
         if data is None:
             return empty
         typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in empty.schema.fields]
-        return data.where(F.col("version") == version).select(*typed)
+        current = (F.col("version") == version) & (F.col("attempt") == attempt)
+        return data.where(current).select(*typed)
 
     def merge(self, delivery: str, change: Callable[[DataFrame], DataFrame]) -> bool:
         """Apply ``change(current) -> next`` once for ``delivery``; False if already applied."""
         if self.is_applied(delivery):
             return False
         version = self.latest_version() + 1
+        attempt = uuid.uuid4().hex
         snapshot = change(self.read())
-        _overwrite_partition(snapshot.withColumn("version", F.lit(version)), self._data)
-        ledger = self.spark.createDataFrame([(delivery,)], "delivery string").withColumn(
-            "version", F.lit(version)
-        )
-        _overwrite_partition(ledger, self._commits)
-        self._latest = version
+        _append(snapshot.withColumn("version", F.lit(version)).withColumn("attempt", F.lit(attempt)),
+                self._data, "version", "attempt")
+        ledger = self.spark.createDataFrame([(delivery, attempt)], "delivery string, attempt string")
+        _append(ledger.withColumn("version", F.lit(version)), self._commits, "version")
+        self._latest = (version, attempt)
         self._seen.add(delivery)
         return True
 
 
 class BatchLog:
-    """An append-only table of delivered batches, each written once by id.
+    """An append-only table of delivered batches, read as one copy per batch id.
 
-    Rewriting a batch id replaces that batch's files, so a replayed delivery
-    never duplicates rows. Readers combine the batches themselves.
+    Each write appends under its batch id and a fresh attempt id; a replayed
+    batch adds a second, identical attempt, and readers keep only the first
+    attempt of each batch, so a replay never duplicates rows. Spark publishes a
+    write's files only when the whole write commits, so every visible attempt
+    is complete.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -127,13 +140,15 @@ class BatchLog:
         self.schema = schema
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        out = rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path))
+        out = rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).withColumn(
+            "attempt", F.lit(uuid.uuid4().hex)
+        )
+        _append(out, self.path, "batch_id", "attempt")
 
     def read(self) -> DataFrame:
         data = _read_or_none(self.spark, self.path)
         if data is None:
             return self.spark.createDataFrame([], self.schema)
         columns = [f.name for f in self.spark.createDataFrame([], self.schema).schema.fields]
-        return data.select(*columns)
+        first = data.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+        return data.join(first, ["batch_id", "attempt"], "left_semi").select(*columns)

@@ -69,7 +69,9 @@ def test_json_round_trip_keeps_null_and_empty(spark, scratch):
     write_partitioned_json(counts, path, REGION_KEYS)
     back = read_partitioned_json(spark, path, REGION_COUNTS_SCHEMA, REGION_KEYS)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, counts.collect()), key=str)
-    write_partitioned_json(counts.where(F.col("ct") > 1), path, REGION_KEYS)
+    with pytest.raises(Exception):
+        write_partitioned_json(counts, path, REGION_KEYS)
+    write_partitioned_json(counts.where(F.col("ct") > 1), path, REGION_KEYS, mode="overwrite")
     assert read_partitioned_json(spark, path, REGION_COUNTS_SCHEMA, REGION_KEYS).count() == 1
     for root, _, files in os.walk(path):
         assert sum(f.endswith(".json") for f in files) <= 1, root
@@ -115,7 +117,9 @@ def test_parquet_overwrite_replaces(spark, scratch):
     path = f"{scratch}/table"
     rows = _places(spark)
     write_parquet(rows, path)
-    write_parquet(rows.limit(3), path)
+    with pytest.raises(Exception):
+        write_parquet(rows, path)
+    write_parquet(rows.limit(3), path, mode="overwrite")
     assert spark.read.parquet(path).count() == 3
     write_parquet(rows, path, mode="append")
     assert spark.read.parquet(path).count() == 3 + rows.count()
