@@ -141,7 +141,7 @@ class LanguageModel:
         out = np.zeros((len(texts), len(self.languages)))
         counts = pc.fill_null(pc.list_value_length(texts), 0).to_numpy()
         edges = np.concatenate([[0], np.cumsum(counts)])
-        at = 0
+        at = 0 if self.languages else len(texts)
         while at < len(texts):
             to = max(at + 1, int(np.searchsorted(edges, edges[at] + _BLOCK_WORDS, "right")) - 1)
             words = texts.slice(at, to - at).flatten()

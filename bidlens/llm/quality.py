@@ -24,6 +24,8 @@ SAMPLE_ROWS = 20_000
 ACCEPTED = 0.7
 
 _CLASSES = ["lower", "upper", "digit", "blank", "newline", "stop", "mark", "symbol", "non_ascii"]
+# Shares of the classes, number of words, mean and spread of their length, repeated and distinct words.
+N_STATISTICS = len(_CLASSES) + 5
 _CLASS_OF = np.full(256, _CLASSES.index("symbol"), np.int64)
 for _name, _chars in {
     "lower": range(97, 123),
@@ -67,7 +69,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
                 ]
             )
         )
-    return np.concatenate(blocks) if blocks else np.zeros((0, len(_CLASSES) + 5))
+    return np.concatenate(blocks) if blocks else np.zeros((0, N_STATISTICS))
 
 
 @dataclass
@@ -147,7 +149,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
         .toPandas()
         .sort_values("doc_id", kind="stable")
     )
-    rows = np.array(sample["row"].tolist(), float).reshape(len(sample), -1)
+    rows = np.array(sample["row"].tolist(), float).reshape(len(sample), N_STATISTICS)
     return grow_trees(rows, sample["quality"].to_numpy(float))
 
 

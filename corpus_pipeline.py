@@ -22,7 +22,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates; rows that repeat that id all stay."""
     groups = simhash.near_duplicates(docs)
     dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(stored(dropped, "near-duplicates-dropped"), "doc_id", "left_anti").select(docs.columns)
@@ -37,13 +37,13 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it, with sources weighted 1, 2, 3 in turn."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies").distinct()
-    taken = docs.join(stored(copies, "mix-copies"), "doc_id")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    copies = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+    taken = docs.join(stored(copies.where("_copies > 0"), "mix-copies"), F.col("doc_id").eqNullSafe(F.col("_id")))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with the shard that their id belongs to."""
+    """The documents with the shard that their id belongs to; an earlier column ``shard`` is replaced."""
     return docs.withColumn("shard", shards.jump_shard(F.col("doc_id"), SHARDS))
 
 
