@@ -16,13 +16,14 @@ A bid whose ``iswin`` is neither 0 nor 1, or that won for an order other than
 because guessing would misstate money; ``on_undefined="bid_only"`` counts it as
 a bid without a win instead.
 
-Money is summed exactly: each price is rounded to a whole number of
-micro-units (6 decimal places, halves rounded up) and split into a high and a low 20-bit part,
-and both parts are summed as ``bigint``, which hash aggregation updates in
-place. The group total is recombined once, exactly, and divided by 1000 once,
-so it does not depend on row order or partitioning. Non-finite prices and
-prices of 10 million or more are summed as doubles beside it, so NaN and
-infinity still propagate as a double sum would.
+Money is summed exactly: the nearest whole number of micro-units (6 decimal
+places) of each price is split into a high and a low 20-bit part, and both
+parts are summed as ``bigint``, which hash aggregation updates in place. The
+group total is recombined once, exactly, and divided by 1000 once, so it does
+not depend on row order or partitioning. What a price has beyond 6 decimals is
+summed as a double beside it, and so are non-finite prices and those of 10
+million or more, whole: nothing is dropped, and NaN and infinity propagate as
+in a double sum.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ METRIC_INPUTS = [
 
 ON_UNDEFINED = ("error", "bid_only")
 
-# Prices below this magnitude are summed exactly in micro-units.
+# Prices below this magnitude are summed in micro-units.
 _EXACT_PRICE_LIMIT = 1e7
 _MICRO = 1_000_000
 # Micro-units are split at this bit: each part stays small enough that a group
@@ -146,7 +147,7 @@ def row_metrics(on_undefined: str = "error") -> list[Column]:
 
 
 def _micro_parts(p: Column, take: Column) -> tuple[Column, Column, Column]:
-    """High and low micro-unit parts of exact prices, and the other prices, where ``take`` holds."""
+    """High and low micro-unit parts of ordinary prices, and what they leave over, where ``take`` holds."""
     exact = F.abs(p) < _EXACT_PRICE_LIMIT
     micro = F.floor(p * _MICRO + 0.5)
     high = F.shiftright(micro, _SPLIT_BITS)
@@ -154,7 +155,7 @@ def _micro_parts(p: Column, take: Column) -> tuple[Column, Column, Column]:
     return (
         F.when(take & exact, high),
         F.when(take & exact, low),
-        F.when(take & ~exact, p),
+        F.when(take, F.when(exact, p - micro / _MICRO).otherwise(p)),
     )
 
 

@@ -2,9 +2,7 @@
 
 from bidlens.plans.reports_sql import NAMED_EVENTS_SQL, SCORED_EVENTS_SQL
 
-_SPEND = """(CAST(coalesce(sum(CASE WHEN is_win_checked AND abs(win_price) < 1e7
-                  THEN CAST(floor(win_price * 1000000 + 0.5) AS BIGINT) END), 0) AS DOUBLE) / 1000000
-  + coalesce(sum(CASE WHEN is_win_checked AND NOT abs(win_price) < 1e7 THEN win_price END), 0.0)) / 1000"""
+_SPEND = "coalesce(sum(CASE WHEN is_win_checked THEN win_price END), 0.0) / 1000"
 _COST = _SPEND.replace("win_price", "payment")
 
 TOP_MEDIA_BY_SPEND_SQL = f"""

@@ -2,8 +2,8 @@
 
 Each constant is a DuckDB query over the tables registered as views under
 their names (``ad_events``, ``app_dict``). They state the report rules
-directly: NULL numbers as 0, counts with ``FILTER``, money summed exactly in
-micro-units (as the reports do) and an error for an undefined auction.
+directly: NULL numbers as 0, counts with ``FILTER``, plain sums of money
+and an error for an undefined auction.
 """
 
 # The event table with each row's metric flags and win prices, NULL read as 0.
@@ -39,14 +39,8 @@ METRICS_SQL = """
   count(*) FILTER (WHERE is_click) AS clicks,
   count(*) FILTER (WHERE is_bid_checked) AS bids,
   count(*) FILTER (WHERE is_win_checked) AS wins,
-  (CAST(coalesce(sum(CASE WHEN is_win_checked AND abs(win_price) < 1e7
-                          THEN CAST(floor(win_price * 1000000 + 0.5) AS BIGINT) END), 0) AS DOUBLE) / 1000000
-   + coalesce(sum(CASE WHEN is_win_checked AND NOT abs(win_price) < 1e7 THEN win_price END), 0.0))
-   / 1000 AS ad_spend,
-  (CAST(coalesce(sum(CASE WHEN is_win_checked AND abs(payment) < 1e7
-                          THEN CAST(floor(payment * 1000000 + 0.5) AS BIGINT) END), 0) AS DOUBLE) / 1000000
-   + coalesce(sum(CASE WHEN is_win_checked AND NOT abs(payment) < 1e7 THEN payment END), 0.0))
-   / 1000 AS ad_cost
+  coalesce(sum(CASE WHEN is_win_checked THEN win_price END), 0.0) / 1000 AS ad_spend,
+  coalesce(sum(CASE WHEN is_win_checked THEN payment END), 0.0) / 1000 AS ad_cost
 """
 
 _FROM = f"FROM ({SCORED_EVENTS_SQL}) scored"

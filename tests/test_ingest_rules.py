@@ -144,3 +144,11 @@ def test_ingest_by_day_partitions(spark, scratch):
     assert sorted(p.name for p in (pathlib.Path(scratch) / "parquet").iterdir() if p.is_dir()) == [
         "event_day=2026-12-02", "event_day=__HIVE_DEFAULT_PARTITION__"
     ]
+
+
+def test_long_hexadecimal_doubles_parse(spark):
+    from bidlens.functions.coerce import coerce_double
+
+    texts = {"0x12345678901234567p0": float(0x12345678901234567), " -0x1.8p1d": -3.0, "1.5f": 1.5, "0x1": 0.0, "nan": 0.0}
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in frame.select(coerce_double("t")).collect()] == list(texts.values())

@@ -133,3 +133,15 @@ def test_column_report_with_custom_labels_and_raw_values(spark):
     assert labelled == {"banner": 2, "rest": 3}
     raw = [(r.slot, r.original_requests) for r in raw_column_report(df, "slot").collect()]
     assert raw == [(2, 2), (None, 1), (1, 1), (7, 1)]
+
+
+def test_money_keeps_what_lies_beyond_six_decimals(spark):
+    from bidlens.functions.metrics import money_sum
+    from pyspark.sql import functions as F
+
+    def total(*prices):
+        frame = spark.createDataFrame([(p,) for p in prices], "p double")
+        return frame.agg(money_sum("p", F.lit(True))).first()[0] * 1000
+
+    assert abs(total(*[4e-7] * 1000) - 4e-4) < 1e-12
+    assert total(*[0.1] * 10) == 1.0 and total(2e7, 0.25) == 2e7 + 0.25
