@@ -101,12 +101,17 @@ class VersionedTable:
         """The latest committed snapshot, typed as the table's schema."""
         empty = self.spark.createDataFrame([], self.schema)
         version, attempt = self._latest_commit()
-        data = _read_or_none(self.spark, self._data) if version else None
+        snapshot = f"{self._data}/version={version}/attempt={attempt}"
+        data = _read_or_none(self.spark, snapshot) if version else None
         if data is None:
             return empty
         typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in empty.schema.fields]
-        current = (F.col("version") == version) & (F.col("attempt") == attempt)
-        return data.where(current).select(*typed)
+        return data.select(*typed)
+
+    def deliveries(self) -> DataFrame:
+        """The ids of all committed deliveries, in a column ``delivery``."""
+        commits = self._commit_rows()
+        return self.spark.createDataFrame([], "delivery string") if commits is None else commits.select("delivery")
 
     def merge(self, delivery: str, change: Callable[[DataFrame], DataFrame]) -> bool:
         """Apply ``change(current) -> next`` once for ``delivery``; False if already applied."""
@@ -127,11 +132,9 @@ class VersionedTable:
 class BatchLog:
     """An append-only table of delivered batches, read as one copy per batch id.
 
-    Each write appends under its batch id and a fresh attempt id; a replayed
-    batch adds a second, identical attempt, and readers keep only the first
-    attempt of each batch, so a replay never duplicates rows. Spark publishes a
-    write's files only when the whole write commits, so every visible attempt
-    is complete.
+    Each write appends under its batch id and a fresh attempt id, and then a
+    commit row that names both. Readers take one committed attempt of each
+    batch, so neither a replay nor a write that stopped midway adds rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -140,15 +143,19 @@ class BatchLog:
         self.schema = schema
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
+        attempt = uuid.uuid4().hex
         out = rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).withColumn(
-            "attempt", F.lit(uuid.uuid4().hex)
+            "attempt", F.lit(attempt)
         )
-        _append(out, self.path, "batch_id", "attempt")
+        _append(out, f"{self.path}/data", "batch_id", "attempt")
+        commit = self.spark.createDataFrame([(int(batch_id), attempt)], "batch_id bigint, attempt string")
+        commit.write.mode("append").parquet(f"{self.path}/commits")
 
     def read(self) -> DataFrame:
-        data = _read_or_none(self.spark, self.path)
-        if data is None:
+        data = _read_or_none(self.spark, f"{self.path}/data")
+        commits = _read_or_none(self.spark, f"{self.path}/commits")
+        if data is None or commits is None:
             return self.spark.createDataFrame([], self.schema)
         columns = [f.name for f in self.spark.createDataFrame([], self.schema).schema.fields]
-        first = data.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+        first = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
         return data.join(first, ["batch_id", "attempt"], "left_semi").select(*columns)

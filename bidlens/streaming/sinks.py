@@ -14,11 +14,26 @@ from pyspark.sql import functions as F
 from bidlens.sinks.versioned import BatchLog, VersionedTable
 
 
-def upsert_rows(table: VersionedTable, keys: list[str]) -> Callable[[DataFrame, int], None]:
+def require_own_table(table: VersionedTable, checkpoint: str) -> None:
+    """Fail if another stream has written to the table.
+
+    A stream with a new checkpoint numbers its batches from 0 again and knows
+    nothing of the totals in the table, so it needs a table of its own.
+    """
+    if not table.deliveries().where(~F.col("delivery").startswith(f"{checkpoint}#")).isEmpty():
+        raise RuntimeError(
+            f"{table.path} holds results of a stream with another checkpoint than {checkpoint}: "
+            "restart that stream, or give this one a new table"
+        )
+
+
+def upsert_rows(table: VersionedTable, keys: list[str], checkpoint: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that replaces rows by key with the batch's rows.
 
     Meant for update-mode aggregations, whose rows carry full running values:
-    the newest row of a key wins. Keys match null-safely (NULL is a key).
+    the newest row of a key wins. Keys match null-safely (NULL is a key). A
+    replayed batch changes nothing, but is still computed, so that the stream's
+    state is committed with it.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -30,7 +45,8 @@ def upsert_rows(table: VersionedTable, keys: list[str]) -> Callable[[DataFrame,
             latest = F.max_by(F.struct(*values), F.col("_newer")).alias("_v")
             return tagged.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}") for c in values])
 
-        table.merge(f"batch-{batch_id}", change)
+        if not table.merge(f"{checkpoint}#batch-{batch_id}", change):
+            batch.write.format("noop").mode("overwrite").save()
 
     return write
 
