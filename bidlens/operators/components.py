@@ -12,8 +12,8 @@ alternates two rewrites of the edge set:
 Both keep the components and shrink their diameter, converging in
 O(log^2 n) rounds to one star per component centred on its least node. Each
 round is a few grouped aggregations and joins on the node key, so it scales
-with the edge count; a hub node is a skewed join key that adaptive execution
-splits. The edge set is checkpointed every round to cut lineage, and the loop
+with the edge count. A hub node is a skewed join key: the grouped side is dealt
+out anew before each join, which leaves adaptive execution free to split it. The edge set is checkpointed every round to cut lineage, and the loop
 runs until every component is a star.
 """
 
@@ -29,6 +29,11 @@ from bidlens.session import shared_root
 MAX_ROUNDS = 200
 
 
+def _dealt(grouped: DataFrame) -> DataFrame:
+    """Grouped rows spread without regard to their key, so that a join on it can split hot keys."""
+    return grouped.repartition(int(grouped.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
@@ -37,7 +42,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
         "u", F.least(F.col("u"), F.col("mv")).alias("m")
     )
     return (
-        both.join(least, "u")
+        both.join(_dealt(least), "u")
         .where(F.col("v") > F.col("u"))
         .select(F.col("v").alias("a"), F.col("m").alias("b"))
         .distinct()
@@ -50,7 +55,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
     least = oriented.groupBy("hi").agg(F.min("lo").alias("m"))
     linked = (
-        oriented.join(least, "hi")
+        oriented.join(_dealt(least), "hi")
         .where(F.col("lo") != F.col("m"))
         .select(F.col("lo").alias("a"), F.col("m").alias("b"))
     )

@@ -56,11 +56,11 @@ def app_dict_resolve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_app_names(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write the event names with empty ones filled to a new table; returns it."""
+    """Write the event table with resolved names as a new table; returns each event's names."""
     out = target or run_folder(spark, "filled_app_names")
     dictionary = resolve_app_dict(read_app_dict_lines(spark, folder))
-    write_parquet(filled_names(read_events(spark, folder), dictionary), out)
-    return spark.read.parquet(out)
+    write_parquet(lookup.with_resolved_names(read_events(spark, folder), dictionary, "resolved_appname"), out)
+    return spark.read.parquet(out).select("sessionid", "appid", "appname", "resolved_appname")
 
 
 def app_name_coverage(spark: SparkSession, folder: str) -> DataFrame:

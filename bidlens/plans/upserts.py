@@ -33,13 +33,14 @@ def add_region_counts(table: VersionedTable, rows: DataFrame, delivery: str) ->
     return merge_region_counts(table, region_counts(rows), delivery)
 
 
-def region_counts_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Merge the event log into a region count table, one delivery per event day.
-
-    Events are delivered by the day of their ``requestdate`` (undated rows as
-    their own delivery), which splits the log without dropping a row. The log
-    is counted per day, province and city in one pass and checkpointed; each
-    delivery then merges its own small slice.
+def region_counts_upsert(spark: SparkSession, folder: str, target: str | None = None,
+                         delivery: str | None = None) -> DataFrame:
+    """Merge a delivered event log into a region count table, one event day after another.
+
+    ``delivery`` names the log, by default after its folder: applying the same
+    delivery again adds nothing, while another log adds all its rows, whichever
+    days it holds. Undated rows are merged on their own. The log is counted per day, province and city in one pass and checkpointed;
+    each day then merges its own small slice.
     """
     table = VersionedTable(spark, target or run_folder(spark, "region_counts"), REGION_COUNTS_SCHEMA)
     shared_root(spark)
@@ -49,7 +50,8 @@ def region_counts_upsert(spark: SparkSession, folder: str, target: str | None =
         .agg(F.count(F.lit(1)).alias("ct"))
         .checkpoint()
     )
+    name = delivery or folder.rstrip("/")
     days = [r["day"] for r in daily.select("day").distinct().orderBy("day").collect()]
     for day in days:
-        merge_region_counts(table, daily.where(F.col("day").eqNullSafe(F.lit(day))), f"day-{day}")
+        merge_region_counts(table, daily.where(F.col("day").eqNullSafe(F.lit(day))), f"{name}#day-{day}")
     return table.read()

@@ -62,7 +62,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def jdbc_settings(spark: SparkSession) -> tuple[str, dict[str, str]]:
     """The JDBC URL and connection properties configured for the session."""
-    url = spark.conf.get("spark.bidlens.jdbc.url", None) or DEFAULT_JDBC_URL
+    url = spark.conf.get("spark.bidlens.jdbc.url", None)
+    if not url:
+        if not spark.conf.get("spark.master", "").startswith("local"):
+            raise RuntimeError("this job writes to a database: set spark.bidlens.jdbc.url")
+        url = DEFAULT_JDBC_URL
     props: dict[str, str] = {}
     driver = spark.conf.get("spark.bidlens.jdbc.driver", None)
     if not driver:

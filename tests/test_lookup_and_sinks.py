@@ -144,3 +144,36 @@ def test_name_coverage_lists_all_sources_even_at_zero(spark):
     assert dict(name_coverage(empty, resolve_app_dict(_dictionary(spark))).collect()) == {
         "own": 0, "dictionary": 0, "fallback": 0,
     }
+
+
+def test_second_log_of_the_same_days_adds_its_rows(spark, scratch):
+    from bidlens.plans.upserts import region_counts_upsert
+    from tests.conftest import sf_dir
+
+    small, large = sf_dir("sf0.001"), sf_dir("sf0.01")
+    total = sum(spark.read.parquet(f"{f}/ad_events.parquet").count() for f in (small, large))
+    for folder in (small, large, small):
+        counts = region_counts_upsert(spark, folder, f"{scratch}/regions")
+    assert sum(r.ct for r in counts.collect()) == total
+
+
+def test_hot_keys_are_split(spark):
+    from bidlens.operators.components import component_edges
+    from pyspark.sql import functions as F
+
+    low = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in low}
+    for k, v in low.items():
+        spark.conf.set(k, v)
+    try:
+        events = spark.range(40_000).select(F.when(F.col("id") % 100 == 0, "other").otherwise("hot").alias("appid"), F.lit("").alias("appname"), F.col("id").cast("string").alias("x")).repartition(8)
+        dictionary = spark.createDataFrame([("hot", "name"), ("other", "b")], "appid string, appname string")
+        named = with_resolved_names(events, dictionary, broadcast_limit=0)
+        named.collect()
+        assert "skew=true" in named._jdf.queryExecution().executedPlan().toString()
+        stars = component_edges(spark.range(1, 3_000).select(F.col("id").alias("a"), F.lit(0).cast("long").alias("b")))
+        assert stars.where("b = 0").count() == 2_999
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
