@@ -13,6 +13,8 @@ WHITE_SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 
 # Tables of at most so many narrow rows are broadcast; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+# The same for tables with lists of 8-byte numbers, by their entries.
+BROADCAST_LIST_ENTRIES = 6_000_000
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -33,6 +35,12 @@ def small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= limit else df
 
 
+def small_lists(df: DataFrame, column: str, limit: int = BROADCAST_LIST_ENTRIES) -> DataFrame:
+    """As :func:`small` for rows with a list of numbers, whose entries count."""
+    entries = df.agg(F.sum(F.size(column) + 5)).first()[0]
+    return F.broadcast(df) if (entries or 0) <= limit else df
+
+
 def ascii_lower(text: Column) -> Column:
     """Text with A-Z in lower case and every other character as it is."""
     only_ascii = F.length(text) == F.octet_length(text)

@@ -20,14 +20,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.llm.arrays import RunHashes, text_blocks
-from bidlens.llm.common import small, stored
+from bidlens.llm.common import small_lists, stored
 
 WINDOW_WORDS = 20
-SEED_WORDS = 5
+SEED_WORDS = 8
 _PLACE_BITS = 28
 # Stands for a null document id, which counts as the smallest.
 _NO_ID = -(1 << 63)
@@ -42,6 +42,28 @@ def _least_in_window(keys: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(least[: len(least) - (width - size)], least[width - size :])
 
 
+def _packed(low: Column, high: Column) -> Column:
+    """A word range as one number."""
+    return F.shiftleft(low.cast("bigint"), 32) + high
+
+
+def _unpacked(ranges: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    """The lows and highs of a list of packed ranges, in order; a null list has none."""
+    numbers = np.sort(ranges.values.to_numpy()) if ranges.is_valid else np.zeros(0, np.int64)
+    return numbers >> 32, numbers & 0xFFFFFFFF
+
+
+def _merged(lists: pa.Array) -> pa.Array:
+    """Lists of packed ranges with those that overlap or touch put together."""
+    out = []
+    for ranges in lists:
+        low, high = _unpacked(ranges)
+        reach = np.maximum.accumulate(high)
+        new = np.flatnonzero(np.concatenate([[True], low[1:] > reach[:-1]])[: len(low)])
+        out.append((low[new] << 32) + reach[np.append(new[1:], len(low)) - 1])
+    return pa.array(out, pa.list_(pa.int64()))
+
+
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
@@ -94,7 +116,7 @@ def _windows(window: int):
                 runs = RunHashes(block.word_hashes(words))
                 for i in range(rows.start, rows.stop):
                     first = words.first[i - rows.start]
-                    starts = np.unique(np.concatenate([np.arange(r["low"], r["high"] + 1) for r in wanted[i].as_py()]))
+                    starts = np.unique(np.concatenate([np.arange(low, high + 1) for low, high in zip(*_unpacked(wanted[i]))]))
                     starts = starts[starts + window <= words.first[i - rows.start + 1] - first]
                     middle = first + starts + window // 2
                     yield pa.RecordBatch.from_arrays(
@@ -136,15 +158,15 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED
         "repeats-shared",
     )
     met = stored(
-        anchors.join(small(shared), "anchor")
+        anchors.join(shared, "anchor")
         .where("not agree or doc_id > first_doc or again")
         .select("doc_id", "low", "high", (F.col("agree") & (F.col("doc_id") > F.col("first_doc"))).alias("whole")),
         "repeats-met",
     )
-    partial = met.where("not whole").groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
+    partial = met.where("not whole").groupBy("doc_id").agg(F.collect_list(_packed(F.col("low"), F.col("high"))).alias("runs"))
     windows = stored(
         docs.select("doc_id", "text")
-        .join(small(stored(partial, "repeats-partial"), 100_000), "doc_id")
+        .join(small_lists(stored(partial, "repeats-partial"), "runs"), "doc_id")
         .mapInArrow(_windows(window), "left bigint, right bigint, doc_id bigint, start int"),
         "repeats-windows",
     )
@@ -166,10 +188,9 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     for text, cut in zip(texts.cast(pa.large_string()).cast(pa.large_binary()), spans):
         words = (text.as_py() or b"").split()
         kept, done = [], 0
-        for span in cut.as_py() or ():
-            if span["low"] > done:
-                kept += words[done : span["low"]]
-            done = max(done, span["high"])
+        for low, high in zip(*_unpacked(cut)):
+            kept += words[done:low]
+            done = high
         kept += words[done:]
         digest = hashlib.sha256(b" ".join(kept)).hexdigest()
         rows.append({"n_words": len(words), "n_removed": len(words) - len(kept), "kept_sha256": digest})
@@ -189,12 +210,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED
     cuts = stored(
         repeated_spans(keyed, window, seed)
         .groupBy("doc_id")
-        .agg(F.array_sort(F.collect_list(F.struct("low", "high"))).alias("cuts")),
+        .agg(F.collect_list(_packed(F.col("low"), F.col("high"))).alias("cuts"))
+        .withColumn("cuts", F.arrow_udf(_merged, "array<bigint>")("cuts")),
         "repeats-cuts",
     )
     without = F.arrow_udf(_without, "struct<n_words: bigint, n_removed: bigint, kept_sha256: string>")
     return (
-        keyed.join(small(cuts, 100_000), "doc_id", "left")
+        keyed.join(small_lists(cuts, "cuts"), "doc_id", "left")
         .select("doc_id", without(F.col("text"), F.col("cuts")).alias("left"))
         .select(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), "left.*")
     )
