@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.llm import decontaminate, mixing, quality, shards, simhash
-from bidlens.llm.common import stored
+from bidlens.llm.common import small, stored
 from bidlens.llm.jobs import SHARDS
 from bidlens.sources.tables import read_table
 
@@ -25,20 +25,20 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     """The document with the smallest id of each group of near duplicates; rows that repeat that id all stay."""
     groups = simhash.near_duplicates(docs)
     dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(stored(dropped, "near-duplicates-dropped"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small(stored(dropped, "near-duplicates-dropped")), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
     found = decontaminate.contamination(docs, read_table(spark, folder, "benchmark"))
     dropped = found.where("contaminated").select("doc_id").distinct()
-    return docs.join(stored(dropped, "contaminated-dropped"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small(stored(dropped, "contaminated-dropped")), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it, with sources weighted 1, 2, 3 in turn."""
     copies = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(stored(copies.where("_copies > 0"), "mix-copies"), F.col("doc_id").eqNullSafe(F.col("_id")))
+    taken = docs.join(small(stored(copies.where("_copies > 0"), "mix-copies")), F.col("doc_id").eqNullSafe(F.col("_id")))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
 
 
