@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 PLAN_MODULES = [
     "reports", "exports", "dictionary", "ingest", "upserts", "rankings", "devices",
-    "identity", "propensity", "steps",
+    "identity", "propensity", "steps", "rates", "audiences", "bidding", "traffic",
 ]
 
 

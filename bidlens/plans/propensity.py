@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from bidlens.functions import labels
 from bidlens.functions.metrics import exposure_flags
+from bidlens.operators.crossfit import cross_fitted
 from bidlens.sources.tables import read_events
 
 FEATURES = ["appid", "provincename", "cityname", "ispname", "networkmannername", "device_label"]
@@ -36,10 +37,10 @@ FOLDS = 3
 HASH_BITS = 18
 
 
-def impressions(events: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Impression rows with their features, label ``clicked`` and fold."""
+def impressions(events: DataFrame) -> DataFrame:
+    """Impression rows with their features and label ``clicked``."""
     flags = exposure_flags()
-    rows = events.where(flags["impressions"]).select(
+    return events.where(flags["impressions"]).select(
         "sessionid",
         F.coalesce(F.col("appid"), F.lit("")).alias("appid"),
         F.coalesce(F.col("provincename"), F.lit("")).alias("provincename"),
@@ -49,7 +50,6 @@ def impressions(events: DataFrame, folds: int = FOLDS) -> DataFrame:
         labels.device_label().alias("device_label"),
         F.when(flags["clicks"], 1.0).otherwise(0.0).alias("clicked"),
     )
-    return rows.withColumn("fold", F.pmod(F.xxhash64("sessionid"), F.lit(folds)).cast("int"))
 
 
 def fit(training: DataFrame, reg_param: float = 0.05, max_iter: int = 30) -> PipelineModel:
@@ -71,13 +71,7 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def cross_fitted_scores(events: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Every impression row scored by a model that did not see its session."""
-    rows = impressions(events, folds).cache()
-    scored = None
-    for fold in range(folds):
-        model = fit(rows.where(F.col("fold") != fold))
-        part = score(model, rows.where(F.col("fold") == fold))
-        scored = part if scored is None else scored.unionByName(part)
-    return scored.drop("fold")
+    return cross_fitted(impressions(events), "sessionid", lambda training, rows: score(fit(training), rows), folds)
 
 
 def evaluate(scored: DataFrame) -> dict[str, float]:
