@@ -16,9 +16,10 @@ from bidlens.functions import coerce as C
 from bidlens.functions.metrics import is_undefined_auction
 from bidlens.functions.text import field_count
 from bidlens.functions.time import event_day, event_epoch_seconds, wall_clock_date, wall_clock_micros
-from bidlens.schema import FIELD_COUNT, FIELD_INDEX, NUMERIC_FIELDS
+from bidlens.schema import AD_LOG_SCHEMA, FIELD_COUNT, FIELD_INDEX, NUMERIC_FIELDS
 from bidlens.session import run_folder
 from bidlens.sinks.files import write_parquet
+from bidlens.sinks.versioned import VersionedTable
 from bidlens.sources import log_text
 from bidlens.sources.tables import read_lines
 
@@ -123,6 +124,17 @@ def ingest_log(spark: SparkSession, source: str, target: str, by_day: bool = Fal
     return spark.read.parquet(target)
 
 
+def refresh_log(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Text log files at ``source`` to the versioned table at ``table``, in place of what an earlier run put there.
+
+    For scheduled reruns: readers see the earlier rows until the new ones are
+    complete, and a run that fails changes nothing.
+    """
+    events = VersionedTable(spark, table, AD_LOG_SCHEMA)
+    events.replace(log_text.parse_log(log_text.read_text_log(spark, source)))
+    return events.read()
+
+
 def ingest_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The landed lines table to typed Parquet, keeping ``line_no``; returns the table."""
     out = target or run_folder(spark, "ingested_events")

@@ -18,10 +18,11 @@ from bidlens.functions.metrics import METRIC_INPUTS, auction_flags, exposure_fla
 from bidlens.functions.text import split_fields
 from bidlens.operators import lookup
 from bidlens.operators.report import by_requests, metric_report, preview
+from bidlens.plans.exports import REGION_COUNTS_SCHEMA, REGION_KEYS, region_counts
 from bidlens.plans.reports import isp_report, location_report
 from bidlens.schema import AD_LOG_FIELDS
 from bidlens.session import run_folder, shared_root
-from bidlens.sinks.files import write_parquet
+from bidlens.sinks.files import read_partitioned_json, write_parquet, write_partitioned_json
 from bidlens.sinks.jdbc import append_jdbc, read_jdbc
 from bidlens.sources import log_text
 from bidlens.sources.app_dict import MIN_FIELDS, resolve_app_dict
@@ -173,6 +174,19 @@ def sink_parquet_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def sink_json_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Write region counts as JSON twice at one new target; the second write replaces the first.
+
+    As with :func:`sink_parquet_overwrite`, this run made the target itself.
+    Returns the rows read back, NULL and '' apart.
+    """
+    target = run_folder(spark, "json_sink")
+    counts = region_counts(read_events(spark, folder)).checkpoint()
+    write_partitioned_json(counts, target, REGION_KEYS)
+    write_partitioned_json(counts, target, REGION_KEYS, mode="overwrite")
+    return read_partitioned_json(spark, target, REGION_COUNTS_SCHEMA, REGION_KEYS)
+
+
 def sink_jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append region counts to a fresh database table twice; returns the table, holding each row twice."""
     table = f"region_counts_{uuid.uuid4().hex[:12]}"

@@ -28,6 +28,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -46,7 +47,7 @@ def _append(df: DataFrame, path: str, *partitions: str) -> None:
 class VersionedTable:
     """A keyed table that changes by whole, committed versions."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
@@ -128,6 +129,10 @@ class VersionedTable:
         self._seen.add(delivery)
         return True
 
+    def replace(self, rows: DataFrame) -> None:
+        """Publish ``rows`` as the whole table; earlier versions stay on disk, unread."""
+        self.merge(uuid.uuid4().hex, lambda current: rows.select(*current.columns))
+
 
 class BatchLog:
     """An append-only table of delivered batches, read as one copy per batch id.

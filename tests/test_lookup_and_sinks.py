@@ -6,13 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidlens.operators.lookup import with_resolved_names
+from bidlens.plans import ingest, steps
 from bidlens.plans.dictionary import APP_TABLE_SCHEMA, apply_dictionary_batch, name_coverage
 from bidlens.plans.exports import REGION_COUNTS_SCHEMA, REGION_KEYS, region_counts
+from bidlens.plans.exports_sql import REGION_COUNTS_SQL
 from bidlens.plans.upserts import add_region_counts
 from bidlens.sinks.files import read_partitioned_json, write_parquet, write_partitioned_json
 from bidlens.sinks.jdbc import append_jdbc, read_jdbc
 from bidlens.sinks.versioned import VersionedTable
+from bidlens.schema import AD_LOG_SCHEMA
 from bidlens.sources.app_dict import parse_app_dict, resolve_app_dict
+from tests.compare import assert_same, duck
+from tests.conftest import sf_dir
 
 # Made-up dictionary lines for the test, junk lines included.
 DICT_LINES = [
@@ -177,3 +182,18 @@ def test_hot_keys_are_split(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_refreshed_log_holds_only_the_latest_run(spark, scratch):
+    # Made-up log lines: an 85-field record per session, and one that is too short.
+    for run, sessions in enumerate([["a", "b", "c"], ["d"]]):
+        lines = [(",".join([session, *["1"] * 84]),) for session in sessions] + [("short",)]
+        spark.createDataFrame(lines, "value string").coalesce(1).write.text(f"{scratch}/log{run}")
+        events = ingest.refresh_log(spark, f"{scratch}/log{run}", f"{scratch}/events")
+        assert events.schema == AD_LOG_SCHEMA
+        assert sorted(r.sessionid for r in events.collect()) == sessions
+
+
+def test_json_sink_replaces_its_first_write(spark):
+    folder = sf_dir("odd")
+    assert_same(steps.sink_json_partitioned(spark, folder), duck(folder), REGION_COUNTS_SQL)
