@@ -81,12 +81,12 @@ def build_index(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -
         "decontaminate-postings",
     )
     uses = postings.groupBy("term_id").agg(F.count("*").alias("uses"))
+    counted = stored(vocabulary.join(uses, "term_id", "left").fillna(0, ["uses"]), "decontaminate-uses")
     by_rarity = Window.partitionBy("phrase_id").orderBy("uses", "offset")
     phrase_terms = stored(
-        spread.join(vocabulary, "term")
-        .join(uses, "term_id", "left")
-        .fillna(0, ["uses"])
-        .select("phrase_id", "term_id", "offset", F.row_number().over(by_rarity).alias("rank")),
+        spread.join(small(counted), "term").select(
+            "phrase_id", "term_id", "offset", F.row_number().over(by_rarity).alias("rank")
+        ),
         "decontaminate-phrase-terms",
     )
     return TestIndex(phrases.select("phrase_id", "item_id", F.size("words").alias("length")), phrase_terms, postings)
