@@ -77,12 +77,13 @@ def write_archives(
         return F.concat(F.lit("<"), value, F.lit(">"))
 
     kind = F.when(~first, "continuation").when(revisit, "revisit").otherwise("response")
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     own_id = F.when(first, F.col("record_id")).otherwise(F.concat("record_id", F.lit("/"), (F.col("at") + 1).cast("string")))
     head = F.concat(
         F.lit(f"WARC/1.1{_LINE}"),
         line("WARC-Type", kind, F.lit(True)),
         line("WARC-Record-ID", uri(own_id), F.lit(True)),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(True)),
+        line("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(True)),
         line("WARC-Target-URI", F.regexp_replace("target_uri", r"[\r\n]", ""), F.col("target_uri").isNotNull()),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest"), first & F.col("digest").isNotNull()),
         line("WARC-Refers-To", uri(F.col("refers_to")), revisit),

@@ -1,5 +1,6 @@
 import base64
 import hashlib
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from bidlens.llm.jobs import archived_pages
@@ -24,6 +25,19 @@ def test_any_payload_comes_back(spark, scratch):
         assert (found["urn:x:again"].refers_to, found["urn:x:again"].record_type) == ("urn:x:1", "revisit")
 
 
+def test_dates_are_in_utc(spark, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    frame = spark.createDataFrame([("urn:x:1", None, b"x", None, None)], "record_id string, target_uri string, payload binary, digest string, refers_to string")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        write_archives(frame, f"{scratch}/dated", compression="none")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    (line,) = (r.value for r in spark.read.text(f"{scratch}/dated").collect() if r.value.startswith("WARC-Date: "))
+    written = datetime.strptime(line.strip(), "WARC-Date: %Y-%m-%dT%H:%M:%SZ").replace(tzinfo=timezone.utc)
+    assert abs(datetime.now(timezone.utc) - written) < timedelta(hours=1)
+
+
 def test_segments_are_verified(spark):
     def segment(origin, number, block, total=None):
         return (origin if number == 1 else f"{origin}/{number}", "response" if number == 1 else "continuation", None, None, None, origin if number > 1 else None, number, total, block)
