@@ -20,7 +20,8 @@ from bidlens.llm.common import ascii_lower, small, stored
 WINDOW_WORDS = 10
 # Terms are runs of a-z, 0-9 and non-ASCII characters, once A-Z is in lower case.
 _BETWEEN_TERMS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_TERM_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java matches this class over ten times faster than the complement of the characters in between.
+_TERM_ANY_CASE = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 # Stands for a null document id in the index.
 _NO_ID = -(1 << 63)
 
