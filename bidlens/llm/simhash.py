@@ -2,12 +2,15 @@
 
 A document's fingerprint is the majority vote, bit by bit, of the hashes of
 its word shingles. Fingerprints within ``max_bits`` of each other are found by
-cutting them into segments: if two differ in at most ``max_bits`` bits, they
-differ in at most ``max_bits // segments`` bits in some segment. Every
-fingerprint is entered in one table per segment under that segment's value,
-and looked up under all values in the small Hamming ball around it. Matches
-are verified on the complete distance. Equal fingerprints are one
-entry, so copies cost nothing here.
+cutting them into segments: few differing bits in all leave very few in some
+segment. Every fingerprint is entered in one table per segment under that
+segment's value, and looked up under the values in the small Hamming ball around
+it. Matches are verified on the complete distance. Equal fingerprints are
+one entry, so copies cost nothing here.
+
+With 4 bits and 3 segments the balls have radius 1, 1 and 0: were none of them
+to hold a match, the bits would add up to 2 + 2 + 1. Of two segment values that
+differ, only the smaller is looked up, as its ball holds the larger.
 """
 
 from __future__ import annotations
@@ -58,27 +61,38 @@ def fingerprint(text: Column, shingle: int = SHINGLE_WORDS) -> Column:
 
 
 def _ball(width: int, radius: int) -> list[int]:
-    """All masks of ``width`` bits with at most ``radius`` bits set."""
+    """All masks of ``width`` bits with at most ``radius`` bits set; none for a negative radius."""
     return [sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(range(width), r)]
 
 
 def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS) -> DataFrame:
-    """Pairs ``a < b`` of distinct values of column ``print`` that differ in at most ``max_bits`` bits."""
+    """Pairs ``a < b`` of distinct values of column ``print`` that differ in at most ``max_bits`` bits.
+
+    Any number of ``segments`` gives the same pairs. Fewer and wider ones mean more
+    lookups, each with fewer chance matches, which pays from about a billion fingerprints.
+    """
     edges = [64 * i // segments for i in range(segments + 1)]
+    radius, wider = divmod(max_bits, segments)
     own, looked_up = [], []
     for i, (low, high) in enumerate(zip(edges, edges[1:])):
         value = F.shiftright(F.col("print"), low).bitwiseAND((1 << (high - low)) - 1)
-        own.append(F.struct(F.lit(i).alias("segment"), value.alias("value")))
+        ball = _ball(high - low, radius if i <= wider else radius - 1)
+        if ball:
+            own.append(F.struct(F.lit(i).alias("segment"), value.alias("value")))
         looked_up += [
-            F.struct(F.lit(i).alias("segment"), value.bitwiseXOR(F.lit(mask).cast("bigint")).alias("value"))
-            for mask in _ball(high - low, max_bits // segments)
+            F.struct(F.lit(i).alias("segment"), value.bitwiseXOR(F.lit(mask).cast("bigint")).alias("value"), value.alias("own"))
+            for mask in ball
         ]
     table = prints.select(F.col("print").alias("b"), F.explode(F.array(*own)).alias("at")).select("b", "at.*")
-    probes = prints.select(F.col("print").alias("a"), F.explode(F.array(*looked_up)).alias("at")).select("a", "at.*")
+    probes = (
+        prints.select(F.col("print").alias("a"), F.explode(F.array(*looked_up)).alias("at"))
+        .where("at.value >= at.own")
+        .select("a", "at.segment", "at.value")
+    )
     return (
         probes.join(table, ["segment", "value"])
-        .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
-        .select("a", "b")
+        .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
 

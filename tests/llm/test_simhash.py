@@ -1,3 +1,5 @@
+import random
+
 import xxhash
 from bidlens.llm.simhash import close_fingerprints, near_duplicates, text_fingerprint
 
@@ -45,6 +47,21 @@ def test_all_flips_of_up_to_four_bits_are_found(spark):
     assert {(r.a, r.b) for r in pairs} == wanted
 
 
+def test_any_segments_and_distance_find_the_same_pairs(spark):
+    rng = random.Random(1)
+    values = {0, (1 << 63) - 1, -(1 << 63), -1}
+    for _ in range(40):
+        value = rng.getrandbits(64)
+        for _ in range(6):
+            values.add(value - (1 << 64) if value >> 63 else value)
+            for bit in rng.sample(range(64), rng.randint(1, 3)):
+                value ^= 1 << bit
+    prints = spark.createDataFrame([(v,) for v in values], "print bigint")
+    for max_bits, segments in [(4, 3), (4, 2), (4, 5), (3, 4), (1, 3), (5, 3), (0, 2)]:
+        wanted = {(a, b) for a in values for b in values if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= max_bits}
+        assert {(r.a, r.b) for r in close_fingerprints(prints, max_bits, segments).collect()} == wanted
+
+
 def test_odd_rows(documents):
     assert near_duplicates(documents([])).count() == 0
     assert text_fingerprint(" \n".encode()) == 0
