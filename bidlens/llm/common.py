@@ -30,6 +30,28 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, job: str) -> DataFrame:
+    """``df`` stored with ``_row``, a number that no other row has and that every later read finds again."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), job)
+
+
+def told_apart(docs: DataFrame, job: str) -> DataFrame:
+    """``docs`` with a key ``_alone, _id`` that no two rows share and every later read finds again.
+
+    A ``doc_id`` that only one row has is that row's ``_id``. Rows that share an id
+    or have none get a number instead; only these are copied.
+    """
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("_n")).where("_n > 1").select("doc_id", F.lit(True).alias("_shared"))
+    marked = docs.join(small(stored(ids, f"{job}-shared-ids")), "doc_id", "left")
+    alone = F.col("doc_id").isNotNull() & F.col("_shared").isNull()
+    others = numbered(marked.where(~alone).select(docs.columns), job)
+    return (
+        marked.where(alone)
+        .select(*docs.columns, F.lit(True).alias("_alone"), F.col("doc_id").alias("_id"))
+        .unionByName(others.select(*docs.columns, F.lit(False).alias("_alone"), F.col("_row").alias("_id")))
+    )
+
+
 def small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` hinted for broadcast if it has at most ``limit`` rows, else unchanged."""
     return F.broadcast(df) if df.count() <= limit else df

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.llm import decontaminate, mixing, quality, shards, simhash
-from bidlens.llm.common import small, stored
+from bidlens.llm.common import small, stored, told_apart
 from bidlens.llm.jobs import SHARDS
 from bidlens.sources.tables import read_table
 
@@ -22,10 +22,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows that repeat that id all stay."""
-    groups = simhash.near_duplicates(docs)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(small(stored(dropped, "near-duplicates-dropped")), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: that with the smallest id, or one of those that repeat it."""
+    rows = told_apart(docs, "near-duplicates-rows")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_alone", "_id")
+    groups = simhash.near_duplicates(rows.select(place.alias("doc_id"), "text"))
+    dropped = groups.where("not doc_id <=> component_id").select("doc_id._alone", "doc_id._id")
+    return rows.join(small(stored(dropped, "near-duplicates-dropped")), ["_alone", "_id"], "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_one_of_near_duplicates, run
 
 from tests.conftest import sf_dir
 
@@ -20,3 +20,15 @@ def test_odd_rows(spark, documents):
         for _, stage in STAGES:
             docs = stage(spark, docs, sf_dir("sf0.01")).checkpoint()
         assert "shard" in docs.columns
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark, documents):
+    texts = ["one text about rivers and the towns on them", "another about planes, with nothing in common"]
+    rows = [{"doc_id": i, "text": texts[i % 2], "source": "s"} for i in (0, 1, 0, 1, 2, 3)]
+    rows += [{"text": texts[0]}, {"text": "only rows without an id say this much"}, {"text": "only rows without an id say this much"}]
+    kept = keep_one_of_near_duplicates(spark, documents(rows), "").collect()
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.text) for r in kept) == [
+        (False, 0, texts[0]),
+        (False, 1, texts[1]),
+        (True, 0, "only rows without an id say this much"),
+    ]
