@@ -31,10 +31,17 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    found = decontaminate.contamination(docs, read_table(spark, folder, "benchmark"))
-    dropped = found.where("contaminated").select("doc_id").distinct()
-    return docs.join(small(stored(dropped, "contaminated-dropped")), "doc_id", "left_anti").select(docs.columns)
+    """Documents without a passage of the benchmark; rows that share an id, or have none, are judged one by one."""
+    rows = told_apart(docs, "decontamination-rows")
+    benchmark = read_table(spark, folder, "benchmark")
+
+    def contaminated(alone: bool) -> DataFrame:
+        some = rows.where(F.col("_alone") == alone).select(F.col("_id").alias("doc_id"), "text")
+        found = decontaminate.contamination(some, benchmark).where("contaminated")
+        return found.select(F.lit(alone).alias("_alone"), F.col("doc_id").alias("_id"))
+
+    dropped = stored(contaminated(True).unionByName(contaminated(False)), "contaminated-dropped")
+    return rows.join(small(dropped), ["_alone", "_id"], "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

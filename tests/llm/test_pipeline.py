@@ -1,4 +1,4 @@
-from corpus_pipeline import STAGES, keep_one_of_near_duplicates, run
+from corpus_pipeline import STAGES, drop_benchmark_passages, keep_one_of_near_duplicates, run
 
 from tests.conftest import sf_dir
 
@@ -32,3 +32,11 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark, documents):
         (False, 1, texts[1]),
         (True, 0, "only rows without an id say this much"),
     ]
+
+
+def test_benchmark_passages_are_dropped_row_by_row(spark, documents, scratch):
+    passage = "which river runs through the three largest towns of the north"
+    spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [{"text": f"quoted: {passage}"}, {"text": "clean, without an id"}, {"doc_id": 1, "text": passage}, {"doc_id": 1, "text": "clean, with the same id"}]
+    kept = drop_benchmark_passages(spark, documents(rows), scratch).collect()
+    assert sorted(r.text for r in kept) == ["clean, with the same id", "clean, without an id"]
