@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.llm import decontaminate, exact_dedup, language, mixing, quality, repeats, shards, simhash, url_rules, warc
-from bidlens.llm.common import small, stored
+from bidlens.llm.common import numbered, small, stored
 from bidlens.session import run_folder
 from bidlens.sources.tables import read_table
 
@@ -41,46 +41,53 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages as WARC files, repeated payloads as revisits, and report what the archives hold."""
-    prefix = "urn:page:"
-    pages = read_table(spark, folder, "pages").select(
-        "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+    pages = numbered(
+        read_table(spark, folder, "pages").select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")),
+        "page-rows",
     )
+    place = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "_row")
     digests = stored(
-        pages.select(F.col("page_id").alias("id"), warc.base32_sha1(F.col("payload")).alias("digest"), F.octet_length("payload").alias("bytes")),
+        pages.select(place.alias("id"), warc.base32_sha1(F.col("payload")).alias("digest"), F.octet_length("payload").alias("bytes")),
         "page-digests",
     )
-    repeated = stored(warc.revisits(digests), "page-revisits")
-    record_id = F.concat(F.lit(prefix), F.coalesce(F.col("page_id").cast("string"), F.lit("")))
+    repeated = stored(warc.revisits(digests).select("id._row", "first_id"), "page-revisits")
+
+    def record_id(page_id: str, row: str) -> Column:
+        """Page ids may repeat or be missing, so the row's number makes the record's id unique."""
+        return F.concat(F.lit("urn:page:"), F.coalesce(F.col(page_id).cast("string"), F.lit("")), F.lit(":"), F.col(row).cast("string"))
+
     archives = run_folder(spark, "page-archives")
     warc.write_archives(
-        pages.join(small(repeated), pages["page_id"] == repeated["id"], "left").select(
-            record_id.alias("record_id"),
+        pages.join(small(repeated), "_row", "left").select(
+            record_id("page_id", "_row").alias("record_id"),
             F.col("url").alias("target_uri"),
             "payload",
             warc.base32_sha1(F.col("payload")).alias("digest"),
-            F.concat(F.lit(prefix), F.col("first_id").cast("string")).alias("refers_to"),
+            record_id("first_id.page_id", "first_id._row").alias("refers_to"),
         ),
         archives,
     )
 
-    def page(column: str) -> Column:
-        return F.nullif(F.substring_index(column, ":", -1), F.lit("")).cast("bigint")
+    def part(column: str, at: int) -> Column:
+        return F.nullif(F.element_at(F.split(column, ":"), at), F.lit("")).cast("bigint")
 
     found = stored(
         warc.read_payloads(spark, archives).select(
-            page("record_id").alias("page_id"),
+            part("record_id", -2).alias("page_id"),
+            part("record_id", -1).alias("row"),
             F.octet_length("payload").cast("bigint").alias("own_bytes"),
             F.when(F.col("payload").isNotNull(), warc.base32_sha1(F.col("payload")))
             .otherwise(F.substring_index("digest", ":", -1))
             .alias("payload_digest"),
             "record_type",
-            page("refers_to").alias("refers_to"),
+            part("refers_to", -2).alias("refers_to"),
+            part("refers_to", -1).alias("first_row"),
         ),
         "page-records",
     )
-    referred = found.join(small(found.select("refers_to").distinct()).withColumnRenamed("refers_to", "page_id"), "page_id", "left_semi")
-    sizes = small(referred.select(F.col("page_id").alias("first"), F.col("own_bytes").alias("first_bytes")))
-    return found.join(sizes, F.col("refers_to") == F.col("first"), "left").select(
+    referred = found.join(small(found.select(F.col("first_row").alias("row")).distinct()), "row", "left_semi")
+    sizes = small(referred.select(F.col("row").alias("first_row"), F.col("own_bytes").alias("first_bytes")))
+    return found.join(sizes, "first_row", "left").select(
         "page_id", F.coalesce("own_bytes", "first_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )
 

@@ -74,3 +74,15 @@ def test_digest_and_archived_pages(spark):
         origin = first[texts[r.page_id]]
         assert (r.payload_bytes, r.payload_digest) == (len(texts[r.page_id]), sums[r.page_id])
         assert (r.record_type, r.refers_to) == (("response", None) if origin == r.page_id else ("revisit", origin))
+
+
+def test_pages_that_repeat_or_lack_an_id(spark, scratch):
+    long = ["".join(f"{k}{i} " for i in range(6_000)) for k in "abcd"]
+    rows = [(1, long[0]), (1, long[0]), (2, long[1]), (2, long[2]), (None, long[3]), (None, "short"), (3, "short"), (4, "short"), (4, "short"), (None, None)]
+    pages = spark.createDataFrame([(i, "http://a/", html) for i, html in rows], "page_id bigint, url string, html string")
+    pages.repartition(3).write.parquet(f"{scratch}/pages.parquet")
+    found = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in archived_pages(spark, scratch).collect()]
+    size = [len(x) for x in long]
+    expected = [(1, size[0], "response", None), (1, size[0], "revisit", 1), (2, size[1], "response", None), (2, size[2], "response", None)]
+    expected += [(None, size[3], "response", None), (None, 5, "revisit", 3), (3, 5, "response", None), (4, 5, "revisit", 3), (4, 5, "revisit", 3)]
+    assert sorted(found, key=str) == sorted([*expected, (None, 0, "response", None)], key=str)
