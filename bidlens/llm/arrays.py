@@ -12,8 +12,18 @@ import pyarrow.compute as pc
 # Texts are taken in blocks of about this many bytes, so that working arrays stay small.
 BLOCK_BYTES = 1 << 20
 
-_WHITE = np.zeros(256, bool)
-_WHITE[[0x20, *range(0x09, 0x0E)]] = True
+
+
+def byte_set(characters: str) -> np.ndarray:
+    """A table that marks the given ASCII characters among all bytes."""
+    table = np.zeros(256, bool)
+    table[list(characters.encode("ascii"))] = True
+    return table
+
+
+_WHITE = byte_set(" \t\n\v\f\r")
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[0x41:0x5B] += 0x20
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)  # odd, so it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -64,15 +74,28 @@ class TextBlock:
     data: np.ndarray
     offsets: np.ndarray
 
-    def words(self) -> Words:
-        """Runs of characters other than ASCII white space, never across texts."""
-        word = ~_WHITE[self.data]
+    def lowered(self) -> TextBlock:
+        """The texts with A-Z in lower case."""
+        return TextBlock(_LOWER[self.data], self.offsets)
+
+    def words(self, between: np.ndarray = _WHITE) -> Words:
+        """Runs of characters never across texts; ``between`` marks the bytes outside words, ASCII white space by default."""
+        word = ~between[self.data]
         edge = np.zeros(len(word) + 1, bool)
         edge[self.offsets] = True
         starts = np.flatnonzero(word & (edge[:-1] | ~np.concatenate([[False], word[:-1]])))
         ends = np.flatnonzero(word & (edge[1:] | ~np.concatenate([word[1:], [False]]))) + 1
         return Words(starts, ends, np.searchsorted(starts, self.offsets))
 
+    def word_texts(self, words: Words) -> pa.Array:
+        """Each word as a string."""
+        inside = np.zeros(len(self.data) + 1, np.int8)
+        inside[words.starts] = 1
+        inside[words.ends] -= 1
+        data = self.data[np.cumsum(inside[:-1], dtype=np.int8).view(bool)]
+        offsets = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
+        return pa.Array.from_buffers(pa.large_string(), len(words.starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
     def word_hashes(self, words: Words) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
         return RunHashes(_BYTE_CODES[self.data]).of(words.starts, words.ends)

@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.llm import decontaminate, exact_dedup, language, mixing, quality, repeats, shards, simhash, url_rules, warc
+from bidlens.llm import (
+    alignment,
+    collocations,
+    decontaminate,
+    exact_dedup,
+    language,
+    mixing,
+    quality,
+    repeats,
+    scoring,
+    shards,
+    simhash,
+    url_rules,
+    warc,
+)
 from bidlens.llm.common import numbered, small, stored
 from bidlens.session import run_folder
 from bidlens.sources.tables import read_table
@@ -131,3 +145,29 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by fingerprints that differ in at most four bits."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens that two public tokenizers cut each document into agree."""
+    return alignment.alignment_summary(read_table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model learned from six sevenths of all."""
+    docs = read_table(spark, folder, "documents")
+    held_out = _fold("doc_id", 7) == 2
+    model = scoring.fit_language_model(docs.where(~held_out))
+    return scoring.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
