@@ -15,15 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidlens.llm.common import ascii_lower, small, stored
+from bidlens.llm.common import ascii_lower, small, stored, told_apart
 
 WINDOW_WORDS = 10
 # Terms are runs of a-z, 0-9 and non-ASCII characters, once A-Z is in lower case.
 _BETWEEN_TERMS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Java matches this class over ten times faster than the complement of the characters in between.
 _TERM_ANY_CASE = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
-# Stands for a null document id in the index.
-_NO_ID = -(1 << 63)
 
 
 def terms(text: Column) -> Column:
@@ -50,7 +48,7 @@ class TestIndex:
 
 
 def build_index(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> TestIndex:
-    """Index ``docs`` (``doc_id, text``) for all phrases of ``window`` terms of ``items`` (``item_id, text``).
+    """Index ``docs`` (``doc_id, text``; ids of any type, without repeats) for all phrases of ``window`` terms of ``items`` (``item_id, text``).
 
     A shorter item is one phrase; an item without terms has none.
     """
@@ -76,7 +74,7 @@ def build_index(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -
         "decontaminate-terms",
     )
     postings = stored(
-        docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), F.posexplode(terms(F.col("text"))).alias("pos", "term"))
+        docs.select("doc_id", F.posexplode(terms(F.col("text"))).alias("pos", "term"))
         .join(small(vocabulary), "term")
         .select("term_id", "doc_id", "pos"),
         "decontaminate-postings",
@@ -157,10 +155,12 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     every row: ``n_hit`` terms lie inside an occurrence of ``window`` consecutive
     terms of an item (of the whole item if it is shorter), from ``n_items``
     items, whose ids, sorted as strings and joined by commas, are digested. Null
-    texts have no terms; null item ids count as hits but not as items; rows that
-    repeat a document id share their hits. Other columns are ignored; empty
-    tables are fine.
+    texts have no terms; null item ids count as hits but not as items. Rows that
+    share a document id, or have none, are judged one by one. Other columns are
+    ignored; empty tables are fine.
     """
+    row = F.struct("doc_id", "_alone", "_id").alias("doc_id")
+    docs = told_apart(docs.select("doc_id", "text"), "decontaminate-rows").select(row, "text")
     found = phrase_matches(build_index(docs, items, window))
     end = F.col("start") + F.col("length")
     earlier = Window.partitionBy("doc_id").orderBy("start", "length", "phrase_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -175,10 +175,10 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     ids = F.coalesce(F.col("ids"), F.array().cast("array<string>"))
     n_hit = F.coalesce(F.col("n_hit"), F.lit(0)).cast("bigint")
     return (
-        docs.select("doc_id", term_count(F.col("text")).alias("n_words"), F.coalesce("doc_id", F.lit(_NO_ID)).alias("_doc"))
+        docs.select("doc_id", term_count(F.col("text")).alias("n_words"), F.col("doc_id").alias("_doc"))
         .join(hits, "_doc", "left")
         .select(
-            "doc_id",
+            "doc_id.doc_id",
             "n_words",
             n_hit.alias("n_hit"),
             F.size(ids).cast("bigint").alias("n_items"),

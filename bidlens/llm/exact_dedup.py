@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.llm.common import WHITE_SPACE_PATTERN, stored
+from bidlens.llm.common import WHITE_SPACE_PATTERN, numbered, stored
 
 FAN_IN = 4
 
@@ -44,13 +44,13 @@ def exact_duplicates(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256`` for every row.
     The row with the longest original text stays, then the smallest ``doc_id``;
-    a null id counts as the smallest. A null text is an empty one. Rows that
-    repeat an id and its text all count in ``group_size`` and share ``kept``.
+    a null id counts as the smallest. A null text is an empty one. Of rows that
+    repeat an id and its text one is ``kept``; all count in ``group_size``.
     Other columns are ignored; an empty table gives no rows.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     plain = F.regexp_replace(text, WHITE_SPACE_PATTERN, "")
-    digests = stored(
+    digests = numbered(
         docs.select("doc_id", F.length(text).alias("length"), plain.alias("plain"))
         .select(
             "doc_id",
@@ -63,13 +63,13 @@ def exact_duplicates(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
         "exact-dedup-runs",
     )
     runs = digests.groupBy("digest", "bytes", "run").agg(
-        F.min(F.struct((-F.col("length")).alias("shortness"), "doc_id")).alias("keep"), F.count("*").alias("size")
+        F.min(F.struct((-F.col("length")).alias("shortness"), "doc_id", "_row")).alias("keep"), F.count("*").alias("size")
     )
     groups = stored(merge_runs(runs, fan_in), "exact-dedup-groups")
     return digests.join(groups, ["digest", "bytes"]).select(
         "doc_id",
         F.col("keep.doc_id").alias("keep_id"),
         F.col("size").alias("group_size"),
-        F.col("doc_id").eqNullSafe(F.col("keep.doc_id")).alias("kept"),
+        (F.col("_row") == F.col("keep._row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )

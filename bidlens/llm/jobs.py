@@ -128,7 +128,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once passages that start earlier elsewhere are cut."""
-    return repeats.remove_repeats(read_table(spark, folder, "documents"))
+    left = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,6 @@ the number of its copies.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,13 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.llm.arrays import RunHashes, text_blocks
-from bidlens.llm.common import small_lists, stored
+from bidlens.llm.common import small_lists, stored, told_apart
 
 WINDOW_WORDS = 20
 SEED_WORDS = 8
 _PLACE_BITS = 28
 # Stands for a null document id, which counts as the smallest.
 _NO_ID = -(1 << 63)
+# Documents are told apart, and ordered, by their id and a number for rows that share one.
+_KEY = "struct<id: bigint, copy: bigint>"
 
 
 def _least_in_window(keys: np.ndarray, width: int) -> np.ndarray:
@@ -71,7 +72,7 @@ def _signed(x: np.ndarray) -> pa.Array:
 def _anchors(window: int, seed: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            ids = batch.column("doc_id")
             for rows, block in text_blocks(batch.column("text")):
                 words = block.words()
                 if len(words.starts) < window:
@@ -96,7 +97,7 @@ def _anchors(window: int, seed: int):
                     [
                         _signed(grams[at]),
                         _signed(spans),
-                        pa.array(ids[rows][doc], pa.int64()),
+                        ids.take(pa.array(rows.start + doc)),
                         pa.array((low - words.first[doc]).astype(np.int32)),
                         pa.array((high - words.first[doc]).astype(np.int32)),
                         pa.array(count[group] > 1),
@@ -123,7 +124,7 @@ def _windows(window: int):
                         [
                             _signed(runs.of(first + starts, middle)),
                             _signed(runs.of(middle, first + starts + window)),
-                            pa.array(np.full(len(starts), ids[i].as_py()), pa.int64()),
+                            ids.take(pa.array(np.full(len(starts), i))),
                             pa.array(starts.astype(np.int32)),
                         ],
                         ["left", "right", "doc_id", "start"],
@@ -137,12 +138,13 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED
 
     They cover every window of ``window`` words whose words also start earlier:
     in a document of smaller ``doc_id``, or sooner in the same one. Ranges may overlap.
+    ``doc_id`` is a struct ``id, copy`` that no two rows share.
     """
     if not 0 < seed <= window:
         raise ValueError("seed must lie between 1 and window")
     anchors = stored(
         docs.select("doc_id", "text").mapInArrow(
-            _anchors(window, seed), "anchor bigint, span bigint, doc_id bigint, low int, high int, again boolean"
+            _anchors(window, seed), f"anchor bigint, span bigint, doc_id {_KEY}, low int, high int, again boolean"
         ),
         "repeats-anchors",
     )
@@ -167,7 +169,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED
     windows = stored(
         docs.select("doc_id", "text")
         .join(small_lists(stored(partial, "repeats-partial"), "runs"), "doc_id")
-        .mapInArrow(_windows(window), "left bigint, right bigint, doc_id bigint, start int"),
+        .mapInArrow(_windows(window), f"left bigint, right bigint, doc_id {_KEY}, start int"),
         "repeats-windows",
     )
     earliest = stored(
@@ -192,21 +194,21 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
             kept += words[done:low]
             done = high
         kept += words[done:]
-        digest = hashlib.sha256(b" ".join(kept)).hexdigest()
-        rows.append({"n_words": len(words), "n_removed": len(words) - len(kept), "kept_sha256": digest})
-    return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string())]))
+        rows.append({"n_words": len(words), "n_removed": len(words) - len(kept), "text": b" ".join(kept).decode()})
+    return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())]))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED_WORDS) -> DataFrame:
     """Cut from each document (``doc_id, text``) the words that repeat earlier passages.
 
-    Returns ``doc_id, n_words, n_removed, kept_sha256`` for every row; the digest
-    is of the words that stay, joined by single spaces. All windows are judged on
-    the input. A null text has no words; a null id comes before all others; rows
-    that repeat an id count as one document, whose cuts they share. Other
-    columns are ignored; an empty table gives no rows.
+    Returns ``doc_id, n_words, n_removed, text`` for every row; ``text`` holds the
+    words that stay, joined by single spaces. All windows are judged on the input. A
+    null text has no words; a null id comes before all others. Rows that share an id,
+    or have none, are documents of their own, in the order in which they are stored:
+    of a row loaded twice, one stays whole. Other columns are ignored; an empty table gives no rows.
     """
-    keyed = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "text")
+    key = F.struct(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.when(F.col("_alone"), 0).otherwise(F.col("_id")).alias("copy"))
+    keyed = told_apart(docs.select("doc_id", "text"), "repeats-rows").select(key.alias("doc_id"), "text")
     cuts = stored(
         repeated_spans(keyed, window, seed)
         .groupBy("doc_id")
@@ -214,9 +216,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED
         .withColumn("cuts", F.arrow_udf(_merged, "array<bigint>")("cuts")),
         "repeats-cuts",
     )
-    without = F.arrow_udf(_without, "struct<n_words: bigint, n_removed: bigint, kept_sha256: string>")
+    without = F.arrow_udf(_without, "struct<n_words: bigint, n_removed: bigint, text: string>")
     return (
         keyed.join(small_lists(cuts, "cuts"), "doc_id", "left")
         .select("doc_id", without(F.col("text"), F.col("cuts")).alias("left"))
-        .select(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), "left.*")
+        .select(F.nullif("doc_id.id", F.lit(_NO_ID)).alias("doc_id"), "left.*")
     )

@@ -62,3 +62,12 @@ def test_words_near_each_other(spark, documents):
     items = spark.createDataFrame([(1, "quick brown fox")], "item_id bigint, text string")
     docs = documents([{"doc_id": 1, "text": "fox that is brown and quick"}, {"doc_id": 2, "text": "quick fox " + "x " * 20 + "brown"}])
     assert {r.doc_id for r in proximity_matches(build_index(docs, items), 6).collect()} == {1}
+
+
+def test_rows_that_share_an_id_or_have_none_are_judged_alone(spark, documents):
+    items = spark.createDataFrame([(1, "one two three")], "item_id bigint, text string")
+    rows = [(7, "one x three"), (7, "y two y"), (7, "one two three"), (None, "one two"), (None, "three"), (None, "one two three"), (8, "one two three")]
+    found = contamination(documents([{"doc_id": i, "text": t} for i, t in rows]), items).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in found) == sorted(
+        (i or 0, len(t.split()), 3 if t == "one two three" else 0) for i, t in rows
+    )

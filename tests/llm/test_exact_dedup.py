@@ -39,3 +39,10 @@ def test_empty_table_and_repeated_rows(documents):
     assert exact_duplicates(documents([])).count() == 0
     out = exact_duplicates(documents([{"doc_id": None, "text": "a"}, {"doc_id": 1, "text": "a"}, {"doc_id": 1, "text": "a"}])).collect()
     assert len(out) == 3 and {r.keep_id for r in out} == {None} and {r.group_size for r in out} == {3}
+
+
+def test_one_row_of_equal_texts_is_kept(documents):
+    rows = [(1, "a b"), (1, "a b"), (1, "ab"), (0, "ab"), (None, "c"), (None, "c"), (2, "d")]
+    kept = [r for r in exact_duplicates(documents([{"doc_id": i, "text": t} for i, t in rows])).collect() if r.kept]
+    assert sorted((r.keep_id or -1, r.group_size) for r in kept) == [(-1, 2), (1, 4), (2, 1)]
+    assert all(r.doc_id == r.keep_id for r in kept)

@@ -1,4 +1,4 @@
-from corpus_pipeline import STAGES, drop_benchmark_passages, keep_one_of_near_duplicates, run
+from corpus_pipeline import STAGES, drop_benchmark_passages, keep_one_of_near_duplicates, mix_sources, run
 
 from tests.conftest import sf_dir
 
@@ -40,3 +40,9 @@ def test_benchmark_passages_are_dropped_row_by_row(spark, documents, scratch):
     rows = [{"text": f"quoted: {passage}"}, {"text": "clean, without an id"}, {"doc_id": 1, "text": passage}, {"doc_id": 1, "text": "clean, with the same id"}]
     kept = drop_benchmark_passages(spark, documents(rows), scratch).collect()
     assert sorted(r.text for r in kept) == ["clean, with the same id", "clean, without an id"]
+
+
+def test_rows_without_an_id_are_mixed_one_by_one(spark, documents):
+    rows = [{"text": f"w{i} " * 10, "source": source} for source in "ab" for i in range(100)]
+    taken = {source: 10 * n for source, n in mix_sources(spark, documents(rows), "").groupBy("source").count().collect()}
+    assert abs(taken["a"] - 2000 / 3) <= 10 and abs(taken["b"] - 4000 / 3) <= 10

@@ -1,4 +1,3 @@
-import hashlib
 import random
 
 from bidlens.llm.repeats import remove_repeats
@@ -17,12 +16,12 @@ def expected(rows, window=20):
                 cut[i : i + window] = [True] * window
             seen.add(run)
         kept = b" ".join(w for w, c in zip(words, cut) if not c)
-        out[doc_id] = (len(words), sum(cut), hashlib.sha256(kept).hexdigest())
+        out[doc_id] = (len(words), sum(cut), kept.decode())
     return out
 
 
 def result(df):
-    return {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in df.collect()}
+    return {r.doc_id: (r.n_words, r.n_removed, r.text) for r in df.collect()}
 
 
 def test_given_documents(spark):
@@ -45,3 +44,11 @@ def test_shared_passages_of_any_length_and_place(documents):
 
 def test_empty_table(documents):
     assert remove_repeats(documents([])).count() == 0
+
+
+def test_rows_that_share_an_id_or_have_none(documents):
+    rng = random.Random(4)
+    passage, other, third = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(3))
+    rows = [(None, passage + " x " + passage), (None, other), (3, third), (3, third), (3, passage), (4, "y " + other)]
+    found = sorted((r.doc_id or 0, r.text) for r in remove_repeats(documents([{"doc_id": i, "text": t} for i, t in rows])).collect())
+    assert found == sorted([(0, other), (0, passage + " x"), (3, ""), (3, ""), (3, third), (4, "y")])
