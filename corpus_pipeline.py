@@ -45,10 +45,12 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix takes it, with sources weighted 1, 2, 3 in turn."""
-    copies = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(small(stored(copies.where("_copies > 0"), "mix-copies")), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    """Each document as often as the mix takes it, with sources weighted 1, 2, 3 in turn; rows that share an id are drawn one by one."""
+    rows = told_apart(docs, "mixing-rows")
+    mixed = mixing.mix_sources(rows.select(F.struct("_alone", "_id").alias("doc_id"), "text", "source"))
+    taken = stored(mixed.where("copies > 0").select("doc_id.*", F.col("copies").alias("_copies")), "mix-copies")
+    repeated = rows.join(small(taken), ["_alone", "_id"]).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return repeated.select(docs.columns)
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
