@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from bidlens.operators import lookup
 from bidlens.session import run_folder
+from bidlens.sinks.batches import append_batch, newest, read_batches
 from bidlens.sinks.files import write_parquet
-from bidlens.sinks.versioned import VersionedTable
-from bidlens.sources.app_dict import last_wins, parse_app_dict, resolve_app_dict
+from bidlens.sources.app_dict import parse_app_dict, resolve_app_dict
 from bidlens.sources.tables import read_app_dict_lines, read_events
 
 APP_TABLE_SCHEMA = "appid string, appname string, batch int, line_no bigint"
@@ -35,16 +35,14 @@ def name_coverage(events: DataFrame, dictionary: DataFrame,
     return totals.select(F.inline(entries))
 
 
-def apply_dictionary_batch(table: VersionedTable, entries: DataFrame, batch: int) -> bool:
-    """Merge one delivery's entries into the app table; the highest line number wins."""
-    delivery = entries.where(F.col("batch") == batch).select("appid", "appname", "batch", "line_no")
+def apply_dictionary_lines(entries: DataFrame, path: str) -> None:
+    """Append parsed dictionary lines to the app table at ``path``."""
+    append_batch(entries.select("appid", "appname", "batch", "line_no"), path)
 
-    def change(current: DataFrame) -> DataFrame:
-        return last_wins(current.unionByName(delivery), carry=["batch", "line_no"]).select(
-            "appid", "appname", "batch", "line_no"
-        )
 
-    return table.merge(f"batch-{batch}", change)
+def read_app_table(spark: SparkSession, path: str) -> DataFrame:
+    """One row per app id: that of its highest line number, whenever it was applied."""
+    return newest(read_batches(spark, path, APP_TABLE_SCHEMA), ["appid"], "line_no")
 
 
 # --- jobs ---------------------------------------------------------------------------
@@ -70,13 +68,7 @@ def app_name_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def app_dict_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Apply the dictionary deliveries in batch order to a keyed app table; returns it.
-
-    Each delivery is applied at most once (reapplying changes nothing).
-    """
-    table = VersionedTable(spark, target or run_folder(spark, "app_table"), APP_TABLE_SCHEMA)
-    entries = parse_app_dict(read_app_dict_lines(spark, folder), carry=["batch"])
-    batches = [r["batch"] for r in entries.select("batch").distinct().orderBy("batch").collect()]
-    for batch in batches:
-        apply_dictionary_batch(table, entries, batch)
-    return table.read().select("appid", "appname", "batch")
+    """Apply all dictionary deliveries to a keyed app table; returns it. Applying them again changes nothing."""
+    path = target or run_folder(spark, "app_table")
+    apply_dictionary_lines(parse_app_dict(read_app_dict_lines(spark, folder), carry=["batch"]), path)
+    return read_app_table(spark, path).select("appid", "appname", "batch")

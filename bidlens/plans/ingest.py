@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from bidlens.functions import coerce as C
 from bidlens.functions.metrics import is_undefined_auction
@@ -18,8 +19,8 @@ from bidlens.functions.text import field_count
 from bidlens.functions.time import event_day, event_epoch_seconds, wall_clock_date, wall_clock_micros
 from bidlens.schema import AD_LOG_SCHEMA, FIELD_COUNT, FIELD_INDEX, NUMERIC_FIELDS
 from bidlens.session import run_folder
+from bidlens.sinks.batches import BATCH, read_batches
 from bidlens.sinks.files import write_parquet
-from bidlens.sinks.versioned import VersionedTable
 from bidlens.sources import log_text
 from bidlens.sources.tables import read_lines
 
@@ -125,14 +126,17 @@ def ingest_log(spark: SparkSession, source: str, target: str, by_day: bool = Fal
 
 
 def refresh_log(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Text log files at ``source`` to the versioned table at ``table``, in place of what an earlier run put there.
+    """Text log files at ``source`` to the table at ``table``, in place of what an earlier run put there.
 
-    For scheduled reruns: readers see the earlier rows until the new ones are
-    complete, and a run that fails changes nothing.
+    For scheduled reruns: each run's rows are a new partition of the table, and
+    the rows returned are those of the latest run. Earlier partitions stay on disk, unread.
     """
-    events = VersionedTable(spark, table, AD_LOG_SCHEMA)
-    events.replace(log_text.parse_log(log_text.read_text_log(spark, source)))
-    return events.read()
+    schema = StructType([*AD_LOG_SCHEMA.fields, StructField(BATCH, LongType())])
+    last = read_batches(spark, table, schema).agg(F.max(BATCH)).first()[0]
+    run = 1 if last is None else last + 1
+    events = log_text.parse_log(log_text.read_text_log(spark, source))
+    write_parquet(events.withColumn(BATCH, F.lit(run).cast("bigint")), table, mode="append", partition_by=[BATCH])
+    return read_batches(spark, table, schema).where(F.col(BATCH) == run).drop(BATCH)
 
 
 def ingest_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -184,7 +184,7 @@ def sink_json_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     counts = region_counts(read_events(spark, folder)).checkpoint()
     write_partitioned_json(counts, target, REGION_KEYS)
     write_partitioned_json(counts, target, REGION_KEYS, mode="overwrite")
-    return read_partitioned_json(spark, target, REGION_COUNTS_SCHEMA, REGION_KEYS)
+    return read_partitioned_json(spark, target, REGION_COUNTS_SCHEMA)
 
 
 def sink_jdbc_append(spark: SparkSession, folder: str) -> DataFrame:

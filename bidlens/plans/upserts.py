@@ -1,57 +1,40 @@
 """Region counts merged into a keyed table delivery by delivery.
 
-Each delivery's rows are counted per province and city, and the counts are
-added to the table: ``(table ∪ delivery counts)`` grouped by key, which is a
-null-safe full merge in one aggregation. The table records applied
-deliveries, so a rerun adds nothing.
+Each delivery's rows are counted per province and city and appended under the
+delivery's name; reading adds the deliveries up. Applying one again changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.functions.time import event_day
-from bidlens.plans.exports import REGION_COUNTS_SCHEMA, REGION_KEYS, region_counts
-from bidlens.session import run_folder, shared_root
-from bidlens.sinks.versioned import VersionedTable
+from bidlens.plans.exports import REGION_COUNTS_SCHEMA, REGION_KEYS
+from bidlens.session import run_folder
+from bidlens.sinks.batches import BATCH, added_up, append_batch, read_batches
 from bidlens.sources.tables import read_events
 
 
-def merge_region_counts(table: VersionedTable, counts: DataFrame, delivery: str) -> bool:
-    """Add one delivery's region counts to the table; False if it was already applied."""
+def add_region_counts(rows: DataFrame, delivery: Column | str, path: str) -> None:
+    """Count event rows and add the counts to the table; ``delivery`` names their batch, or each row's."""
+    name = F.lit(delivery) if isinstance(delivery, str) else delivery
+    append_batch(rows.groupBy(name.alias(BATCH), *REGION_KEYS).agg(F.count("*").alias("ct")), path)
 
-    def change(current: DataFrame) -> DataFrame:
-        merged = current.unionByName(counts.select(*REGION_KEYS, "ct")).groupBy(*REGION_KEYS)
-        return merged.agg(F.sum("ct").cast("long").alias("ct"))
 
-    return table.merge(delivery, change)
+def read_region_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Rows per province and city over all deliveries."""
+    return added_up(read_batches(spark, path, f"{BATCH} string, {REGION_COUNTS_SCHEMA}"), REGION_KEYS, "ct")
 
 
-def add_region_counts(table: VersionedTable, rows: DataFrame, delivery: str) -> bool:
-    """Count one delivery of event rows and merge the counts into the table."""
-    return merge_region_counts(table, region_counts(rows), delivery)
-
-
-def region_counts_upsert(spark: SparkSession, folder: str, target: str | None = None,
-                         delivery: str | None = None) -> DataFrame:
-    """Merge a delivered event log into a region count table, one event day after another.
+def region_counts_upsert(spark: SparkSession, folder: str, target: str | None = None, delivery: str | None = None) -> DataFrame:
+    """Merge a delivered event log, a batch for each event day, into a region count table.
 
     ``delivery`` names the log, by default after its folder: applying the same
     delivery again adds nothing, while another log adds all its rows, whichever
-    days it holds. Undated rows are merged on their own. The log is counted per day, province and city in one pass and checkpointed;
-    each day then merges its own small slice.
+    days it holds. Undated rows are a batch of their own. All days are counted in one pass.
     """
-    table = VersionedTable(spark, target or run_folder(spark, "region_counts"), REGION_COUNTS_SCHEMA)
-    shared_root(spark)
-    daily = (
-        read_events(spark, folder)
-        .groupBy(event_day().alias("day"), *REGION_KEYS)
-        .agg(F.count(F.lit(1)).alias("ct"))
-        .checkpoint()
-    )
-    name = delivery or folder.rstrip("/")
-    days = [r["day"] for r in daily.select("day").distinct().orderBy("day").collect()]
-    for day in days:
-        merge_region_counts(table, daily.where(F.col("day").eqNullSafe(F.lit(day))), f"{name}#day-{day}")
-    return table.read()
+    path = target or run_folder(spark, "region_counts")
+    day = F.coalesce(event_day().cast("string"), F.lit("undated"))
+    add_region_counts(read_events(spark, folder), F.concat(F.lit(f"{delivery or folder.rstrip('/')}#"), day), path)
+    return read_region_counts(spark, path)

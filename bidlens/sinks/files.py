@@ -29,30 +29,17 @@ def write_partitioned_json(df: DataFrame, path: str, keys: list[str], mode: str
 
     As with :func:`write_parquet`, an existing target is an error by default.
 
-    Spark names the directory of both NULL and '' the default partition, so
-    each record also keeps its exact key values as ``exact_<key>``: reading
-    back with :func:`read_partitioned_json` returns the rows unchanged.
+    Spark names the directory of both NULL and '' the default partition. Each record
+    therefore holds the keys as well, under their own names, so that any reader
+    with a declared schema gets the rows back unchanged from the records alone.
     Rows are hash-partitioned on the directory values first, so every directory
     is written by exactly one task, without funnelling all rows into one.
     """
-    directory_values = [F.nullif(F.col(k), F.lit("")) for k in keys]
-    out = df.select(
-        *[F.col(k).alias(f"exact_{k}") for k in keys],
-        *[c for c in df.columns if c not in keys],
-        *[v.alias(k) for v, k in zip(directory_values, keys)],
-    )
-    out.repartition(*keys).write.mode(mode).partitionBy(*keys).json(path)
+    directories = [F.nullif(F.col(k), F.lit("")).alias(k) for k in keys]
+    out = df.select(F.to_json(F.struct(*df.columns)).alias("value"), *directories)
+    out.repartition(*keys).write.mode(mode).partitionBy(*keys).text(path)
 
 
-def read_partitioned_json(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
-    """Read :func:`write_partitioned_json` output back with a declared schema.
-
-    ``schema`` declares the original columns (keys included), as DDL.
-    """
-    declared = spark.createDataFrame([], schema).schema
-    exact = ", ".join(f"exact_{k} {declared[k].dataType.simpleString()}" for k in keys)
-    others = [f.name for f in declared.fields if f.name not in keys]
-    rest = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in declared.fields if f.name not in keys)
-    dirs = ", ".join(f"{k} string" for k in keys)
-    df = spark.read.schema(f"{exact}, {rest}, {dirs}").json(path)
-    return df.select(*[F.col(f.name) if f.name in others else F.col(f"exact_{f.name}").alias(f.name) for f in declared.fields])
+def read_partitioned_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read :func:`write_partitioned_json` output back from its records; ``schema`` declares the columns as DDL."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").json(path)

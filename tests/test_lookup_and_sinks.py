@@ -1,5 +1,6 @@
 """App name lookup cases, sink round trips and idempotent merges."""
 
+import json
 import os
 
 import pytest
@@ -7,13 +8,12 @@ from pyspark.sql import functions as F
 
 from bidlens.operators.lookup import with_resolved_names
 from bidlens.plans import ingest, steps
-from bidlens.plans.dictionary import APP_TABLE_SCHEMA, apply_dictionary_batch, name_coverage
+from bidlens.plans.dictionary import apply_dictionary_lines, name_coverage, read_app_table
 from bidlens.plans.exports import REGION_COUNTS_SCHEMA, REGION_KEYS, region_counts
 from bidlens.plans.exports_sql import REGION_COUNTS_SQL
-from bidlens.plans.upserts import add_region_counts
+from bidlens.plans.upserts import add_region_counts, read_region_counts
 from bidlens.sinks.files import read_partitioned_json, write_parquet, write_partitioned_json
 from bidlens.sinks.jdbc import append_jdbc, read_jdbc
-from bidlens.sinks.versioned import VersionedTable
 from bidlens.schema import AD_LOG_SCHEMA
 from bidlens.sources.app_dict import parse_app_dict, resolve_app_dict
 from tests.compare import assert_same, duck
@@ -72,14 +72,21 @@ def test_json_round_trip_keeps_null_and_empty(spark, scratch):
     counts = region_counts(_places(spark))
     path = f"{scratch}/json"
     write_partitioned_json(counts, path, REGION_KEYS)
-    back = read_partitioned_json(spark, path, REGION_COUNTS_SCHEMA, REGION_KEYS)
+    back = read_partitioned_json(spark, path, REGION_COUNTS_SCHEMA)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, counts.collect()), key=str)
     with pytest.raises(Exception):
         write_partitioned_json(counts, path, REGION_KEYS)
     write_partitioned_json(counts.where(F.col("ct") > 1), path, REGION_KEYS, mode="overwrite")
-    assert read_partitioned_json(spark, path, REGION_COUNTS_SCHEMA, REGION_KEYS).count() == 1
+    assert read_partitioned_json(spark, path, REGION_COUNTS_SCHEMA).count() == 1
     for root, _, files in os.walk(path):
-        assert sum(f.endswith(".json") for f in files) <= 1, root
+        assert sum(f.endswith(".txt") for f in files) <= 1, root
+
+
+def test_json_records_hold_their_keys(spark, scratch):
+    write_partitioned_json(region_counts(_places(spark)), f"{scratch}/json", REGION_KEYS)
+    north = [f for f in os.listdir(f"{scratch}/json/provincename=北/cityname=南") if f.endswith(".txt")]
+    with open(f"{scratch}/json/provincename=北/cityname=南/{north[0]}", encoding="utf-8") as records:
+        assert [json.loads(line) for line in records] == [{"provincename": "北", "cityname": "南", "ct": 1}]
 
 
 def test_jdbc_append_twice_doubles(spark, scratch):
@@ -96,25 +103,22 @@ def test_jdbc_append_twice_doubles(spark, scratch):
 
 
 def test_region_upsert_is_idempotent(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/regions", REGION_COUNTS_SCHEMA)
-    places = _places(spark)
-    assert add_region_counts(table, places, "d1")
-    assert not add_region_counts(table, places, "d1")
-    assert add_region_counts(table, places.where(F.col("provincename").isNull()), "d2")
-    fresh = VersionedTable(spark, f"{scratch}/regions", REGION_COUNTS_SCHEMA)
-    assert not add_region_counts(fresh, places, "d1")
-    got = {(r.provincename, r.cityname): r.ct for r in fresh.read().collect()}
+    path, places = f"{scratch}/regions", _places(spark)
+    assert read_region_counts(spark, path).count() == 0
+    for delivery, rows in [("d1", places), ("d1", places), ("none", places.limit(0)), ("d2", places.where(F.col("provincename").isNull())), ("d1", places)]:
+        add_region_counts(rows, delivery, path)
+    got = {(r.provincename, r.cityname): r.ct for r in read_region_counts(spark, path).collect()}
     assert got[(None, None)] == 2 and got[(None, "")] == 2 and got[("a", "x")] == 2 and got[("", None)] == 1
 
 
 def test_app_table_batches(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/apps", APP_TABLE_SCHEMA)
+    path = f"{scratch}/apps"
     entries = parse_app_dict(_dictionary(spark), carry=["batch"])
-    assert apply_dictionary_batch(table, entries, 0)
-    assert {r.appid: r.appname for r in table.read().collect()} == {"a1": "Old", "a2": ""}
-    assert apply_dictionary_batch(table, entries, 1)
-    assert not apply_dictionary_batch(table, entries, 0)
-    got = {r.appid: (r.appname, r.batch) for r in table.read().collect()}
+    apply_dictionary_lines(entries.where("batch = 0"), path)
+    assert {r.appid: r.appname for r in read_app_table(spark, path).collect()} == {"a1": "Old", "a2": ""}
+    apply_dictionary_lines(entries.where("batch = 1"), path)
+    apply_dictionary_lines(entries.where("batch = 0"), path)
+    got = {r.appid: (r.appname, r.batch) for r in read_app_table(spark, path).collect()}
     assert got == {"a1": ("New", 1), "a2": ("", 0)}
 
 
@@ -130,17 +134,6 @@ def test_parquet_overwrite_replaces(spark, scratch):
     assert spark.read.parquet(path).count() == 3 + rows.count()
 
 
-def test_versioned_table_starts_with_an_empty_delivery(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/regions", REGION_COUNTS_SCHEMA)
-    assert add_region_counts(table, _places(spark).where(F.lit(False)), "empty")
-    assert table.read().count() == 0
-    assert add_region_counts(table, _places(spark), "full")
-    fresh = VersionedTable(spark, f"{scratch}/regions", REGION_COUNTS_SCHEMA)
-    assert fresh.is_applied("empty") and fresh.is_applied("full") and not fresh.is_applied("other")
-    assert fresh.latest_version() == 2
-    assert fresh.read().count() == region_counts(_places(spark)).count()
-
-
 def test_name_coverage_lists_all_sources_even_at_zero(spark):
     events = spark.createDataFrame([("a1", "Own"), ("a1", ""), ("a1", None)], "appid string, appname string")
     got = dict(name_coverage(events, resolve_app_dict(_dictionary(spark))).collect())
