@@ -1 +1 @@
-"""Sinks: Parquet and JSON files, JDBC tables and versioned keyed tables."""
+"""Sinks: Parquet and JSON files, JDBC tables and keyed tables that grow by batches."""
