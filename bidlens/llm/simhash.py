@@ -114,7 +114,8 @@ def near_duplicates(
     members = firsts.join(links, F.col("print") == F.col("a"), "left").select(
         "print", "first", F.coalesce("b", "print").alias("component")
     )
-    names = members.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Stored, so that the join may split a component that holds many fingerprints.
+    names = stored(members.groupBy("component").agg(F.min("first").alias("component_id")), "simhash-names")
     groups = stored(members.join(names, "component").select("print", "component_id"), "simhash-groups")
     return printed.join(groups, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
