@@ -31,6 +31,8 @@ from bidlens.llm.common import unit_hash
 UNDETERMINED = "und"
 # Documents per language that are fitted; their texts are all that reaches the driver.
 SAMPLE_DOCS = 150
+# And at most so many bytes of text of each language, as the sample is learned on one machine.
+SAMPLE_BYTES = 16_000_000
 LEXICON_WORDS = 2_000
 _TABLE_BITS = 15
 _BLOCK_WORDS = 100_000
@@ -209,12 +211,14 @@ def fit_field(texts: list[list[str]], labels: list[str], rounds: int = 25, rate:
     return model
 
 
-def fit_language(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
+def fit_language(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_bytes: int = SAMPLE_BYTES) -> LanguageModel:
     """Learn the languages of documents (``doc_id, text, lang``) from up to ``sample_docs`` of each.
 
-    Rows without a language, text or id are left out. The sample is drawn by a hash of the id.
+    Rows without a language, text or id are left out. The sample is drawn by a hash of the id. If the texts
+    drawn for a language have over ``sample_bytes`` bytes, the longest are left out, but never all.
     """
     draw = Window.partitionBy("lang").orderBy(unit_hash(F.col("doc_id")), "doc_id")
+    shortest = Window.partitionBy("lang").orderBy("size", "doc_id")
     chosen = (
         docs.where("lang is not null and doc_id is not null")
         .select("doc_id", "lang")
@@ -226,6 +230,10 @@ def fit_language(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageMod
         docs.select("doc_id", "text", "lang")
         .where("lang is not null and text is not null")
         .join(F.broadcast(chosen.distinct()), "doc_id")
+        .withColumn("size", F.octet_length("text").cast("bigint"))
+        .withColumn("nth", F.row_number().over(shortest))
+        .withColumn("total", F.sum("size").over(shortest.rowsBetween(Window.unboundedPreceding, 0)))
+        .where((F.col("total") <= sample_bytes) | (F.col("nth") == 1))
         .select("doc_id", "lang", letter_words(F.col("text")).alias("words"))
         .toPandas()
         .sort_values("doc_id", kind="stable")

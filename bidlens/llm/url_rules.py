@@ -4,7 +4,8 @@ Written rules allow or block a host, its subdomains and a path prefix. URLs that
 none of them fits are judged by what the written rules' own decisions have in
 common: FP-growth mines the token combinations of decided URLs, those that lead to
 one verdict often and reliably enough become rules, and an inverted index from a
-rule's rarest token finds the rules that fit a URL.
+rule's rarest token finds the rules that fit a URL. Tokens that only occur together, such as
+the fixed parts of a site's long paths, are mined as one: n of them would else give 2^n rules that say the same.
 """
 
 from __future__ import annotations
@@ -55,6 +56,28 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(labels, segments), lambda x: F.length(x) > 5))
 
 
+def inseparable_tokens(decided: DataFrame, min_support: float = MIN_SUPPORT) -> dict[str, str]:
+    """Frequent tokens that occur in the same rows of ``decided`` as another one, each with the name of its group.
+
+    Rows are told apart by their tokens; tokens with equal sums of two row hashes share all rows. As each row has
+    few tokens, not many can be in a share of ``min_support`` of all rows, however large the table is.
+    """
+    hashes = [F.xxhash64("tokens", F.lit(i)).cast("decimal(20,0)").alias(f"h{i}") for i in (0, 1)]
+    uses = decided.select(*hashes, F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count("*").alias("n"), F.sum("h0").alias("h0"), F.sum("h1").alias("h1")
+    )
+    groups = uses.where(F.col("n") >= min_support * decided.count()).groupBy("n", "h0", "h1").agg(F.collect_list("token").alias("tokens"))
+    return {token: min(row.tokens) for row in groups.where(F.size("tokens") > 1).collect() for token in row.tokens}
+
+
+def group_names(tokens: Column, groups: dict[str, str]) -> Column:
+    """``tokens`` with each token of a group replaced by the group's name; repeats stay."""
+    if not groups:
+        return tokens
+    names = F.map_from_arrays(F.lit(list(groups)), F.lit(list(groups.values())))
+    return F.transform(tokens, lambda t: F.coalesce(F.try_element_at(names, t), t))
+
+
 def mine_rules(decided: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Association rules from token combinations to a verdict.
 
@@ -83,10 +106,14 @@ def mine_rules(decided: DataFrame, min_support: float = MIN_SUPPORT, min_confide
 
 
 def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The verdict of the most reliable mined rule for each of ``urls`` (``url, tokens``) that any fits."""
-    postings = urls.select("url", "tokens", F.explode("tokens").alias("key"))
+    """The verdict of the most reliable mined rule for each of ``urls`` (``url, tokens``) that any fits.
+
+    Of equally reliable rules, the one that more of the URL's tokens take part in decides.
+    """
+    postings = urls.select("url", "tokens", F.explode(F.array_distinct("tokens")).alias("key"))
     entries = small(rules.withColumnRenamed("tokens", "needed"))
-    strength = F.struct("confidence", "support", F.size("needed"), "verdict")
+    taking_part = F.size(F.filter("tokens", lambda t: F.array_contains("needed", t)))
+    strength = F.struct("confidence", "support", taking_part, "verdict")
     return (
         postings.join(entries, "key")
         .where(F.size(F.array_except("needed", "tokens")) == 0)
@@ -108,8 +135,11 @@ def judge_urls(pages: DataFrame, rules: list[HostRule], default: str = "allow")
     split = stored(split.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)), "url-parts")
     known = split.withColumn("url", F.concat_ws("", "host", "path")).withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
     decided = known.where("fit is not null").select("tokens", F.col("fit.verdict").alias("verdict"))
-    mined = stored(mine_rules(decided), "url-rules")
-    judged = stored(apply_rules(known.where("fit is null").select("url", "tokens").distinct(), mined), "url-verdicts")
+    groups = inseparable_tokens(decided)
+    baskets = decided.select(F.array_distinct(group_names(F.col("tokens"), groups)).alias("tokens"), "verdict")
+    mined = stored(mine_rules(baskets), "url-rules")
+    open_urls = known.where("fit is null").select("url", group_names(F.col("tokens"), groups).alias("tokens")).distinct()
+    judged = stored(apply_rules(open_urls, mined), "url-verdicts")
     return known.join(judged, "url", "left").select(
         "page_id",
         "host",

@@ -53,3 +53,11 @@ def test_odd_rows(documents):
     assert [r.lang for r in found] == ["und", "und", "und", "de", "de"] and [r.score for r in found[:3]] == [0, 0, 0]
     untrained = fit_language(documents([]))
     assert {r.found.lang for r in asked.select(text_language(F.col("text"), untrained).alias("found")).collect()} == {"und"}
+
+
+def test_sample_of_very_long_texts_is_bounded(spark, monkeypatch):
+    taken = {}
+    monkeypatch.setattr("bidlens.llm.language.fit_field", lambda texts, langs: taken.update(zip(map(len, texts), langs)))
+    rows = [(1, "one two", "en"), (2, "a b c " * 50_000, "en"), (3, "un deux trois " * 9_000, "fr"), (4, None, "fr")]
+    fit_language(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), sample_bytes=1_000)
+    assert taken == {2: "en", 27_000: "fr"}

@@ -1,3 +1,7 @@
+from collections import Counter
+from itertools import combinations
+from random import Random
+
 from bidlens.llm.jobs import HOST_RULES
 from bidlens.llm.url_rules import judge_urls, mine_rules
 
@@ -40,3 +44,36 @@ def test_rules_need_support_and_confidence(spark):
     rows = [(["a", "b"], "block")] * 9 + [(["a"], "allow")] * 9 + [(["rare"], "block")]
     rules = mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), 0.1, 0.9).collect()
     assert {(tuple(r.tokens), r.verdict, r.key) for r in rules} == {(("b",), "block", "b"), (("a", "b"), "block", "b")}
+
+
+def subsets(tokens):
+    return [frozenset(c) for n in range(1, len(tokens) + 1) for c in combinations(sorted(tokens), n)]
+
+
+def test_equals_trying_every_rule(spark):
+    # Made-up paths; "p" and "q" only occur together on the hosts that written rules decide.
+    random, words = Random(3), ["ads", "x", "news", "pq"]
+    paths = [[w for w in words if random.random() < 0.5] for _ in range(160)]
+    decided = [(random.choice(["net", "org/fr"]), p) for p in paths[:100]]
+    urls = ["http://" + "/".join([site, *p]).replace("pq", "p/q") + "/" for site, p in decided]
+    tokens = [{t for t in u[7:].split("/") if t} for u in urls]
+    verdicts = ["allow" if "org" in t else "block" for t in tokens]
+    used, right = Counter(), Counter()
+    for row, verdict in zip(tokens, verdicts):
+        for part in subsets(row):
+            used[part] += 1
+            right[part, verdict] += 1
+    rules = {k: n / used[k[0]] for k, n in right.items() if n >= 0.01 * len(urls) and n / used[k[0]] >= 0.9}
+    asked = [[*("q" if w == "pq" else w for w in p), *random.sample(["fr", "p"], 1)] for p in paths[100:]]
+    pages = urls + ["http://com/" + "/".join(p) for p in asked]
+    found = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(list(enumerate(pages)), "page_id bigint, url string"), HOST_RULES).collect()}
+    for i, path in enumerate(asked):
+        fitting = [(rules[p, v], right[p, v], len(p), v) for p in subsets(set(path)) for v in ("allow", "block") if (p, v) in rules]
+        assert found[len(urls) + i] == (max(fitting)[3] if fitting else "allow")
+
+
+def test_long_common_paths_and_very_long_urls(spark):
+    common = "/".join(f"s{chr(97 + i)}" for i in range(26))
+    urls = [f"http://h{i}.net/{common}/{chr(97 + i % 26) * 3}" for i in range(50)] + [f"http://other.com/{common}", "http://other.com/" + "a/" * 200_000]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), HOST_RULES).collect()
+    assert {r.page_id: r.verdict for r in rows} == {**dict.fromkeys(range(51), "block"), 51: "allow"}
