@@ -1,7 +1,10 @@
+import math
 from collections import defaultdict
 
 import pytest
-from bidlens.llm.mixing import mix_sources
+from bidlens.llm.common import unit_hash
+from bidlens.llm.mixing import mix_sources, plainness
+from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
 
@@ -52,3 +55,25 @@ def test_better_documents_are_drawn_more_often(documents):
     rows = [{"doc_id": i, "text": "word word word word" if i % 2 else "#$% #$% ### ***", "source": "ab"[i >= 400]} for i in range(800)]
     taken = {r.doc_id: r.taken for r in mix_sources(documents(rows)).collect() if r.doc_id < 400}
     assert sum(v for k, v in taken.items() if k % 2) > 1.3 * sum(v for k, v in taken.items() if not k % 2)
+
+
+def test_documents_are_drawn_as_by_a_plain_loop(spark):
+    docs = spark.read.parquet(sf_dir("sf0.01") + "/documents.parquet")
+    chance, weight = unit_hash(F.lit(0), F.col("doc_id")), plainness(F.col("text"))
+    keys = {r.doc_id: (-math.log(r.chance) / r.weight, r.source) for r in docs.select("doc_id", "source", chance.alias("chance"), weight.alias("weight")).collect()}
+    by_source = defaultdict(list)
+    for r in mix_sources(docs).collect():
+        key, source = keys[r.doc_id]
+        by_source[source].append((key, r.doc_id, r))
+    for rows in by_source.values():
+        before = 0
+        for _, _, r in sorted(rows, key=lambda x: x[:2]):
+            epochs, left = divmod(r.target, r.source_size)
+            assert r.copies == epochs + (r["size"] > 0 and before + r["size"] / 2 < left)
+            before += r["size"]
+
+
+def test_a_very_long_text(documents):
+    rows = [{"doc_id": 1, "text": "ab " * 1_000_000, "source": "x"}, {"doc_id": 2, "text": "a b", "source": "y"}]
+    found = {r.doc_id: r for r in mix_sources(documents(rows)).collect()}
+    assert found[1]["size"] == 1_000_000 and found[1].copies == 1 and found[2].copies == 3

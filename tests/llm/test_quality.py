@@ -22,6 +22,20 @@ def test_trees_learn_an_interaction():
     assert np.allclose(grow_trees(rows[:9], np.ones(9)).score(rows), 0.95)
 
 
+def test_scores_equal_a_walk_from_node_to_node():
+    rng = np.random.default_rng(2)
+    rows = rng.integers(0, 6, (600, 4)).astype(float)  # few values, so that many lie just on a threshold
+    trees = grow_trees(rows, (rows[:, 0] + rows[:, 2] > 5).astype(float), n_trees=7, depth=3)
+    for row, score in zip(rows, trees.score(rows)):
+        total = trees.base
+        for feature, threshold, leaf in zip(trees.feature, trees.threshold, trees.leaf):
+            node = 0
+            while node < len(feature):
+                node = 2 * node + (2 if row[feature[node]] > threshold[node] else 1)
+            total += leaf[node - len(feature)]
+        assert np.isclose(score, 1 / (1 + np.exp(-total)))
+
+
 def test_held_out_documents(spark):
     docs, labels = (spark.read.parquet(f"{sf_dir('sf0.1')}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.col("doc_id") % 4 == 2

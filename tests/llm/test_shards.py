@@ -1,6 +1,7 @@
 import zlib
 from collections import defaultdict
 
+from bidlens.llm.common import unit_hash
 from bidlens.llm.shards import assign_shards, jump_shard
 from pyspark.sql import functions as F
 
@@ -35,3 +36,19 @@ def test_odd_rows(documents):
     assert assign_shards(documents([]), 3).count() == 0
     rows = assign_shards(documents([{"doc_id": None, "text": None}, {"doc_id": 1, "text": "a"}, {"doc_id": 1, "text": "a"}]), 1).collect()
     assert sorted(r.slot for r in rows) == [0, 1, 2] and sorted(r["size"] for r in rows) == [8, 9, 9]
+
+
+def test_equals_a_plain_loop_of_jumps(spark):
+    shards = 70  # more than the usual number of jumps
+    draws = F.array(*[unit_hash(F.col("id"), F.lit(number)) for number in range(1, shards + 1)])
+    for r in spark.range(500).select("id", draws.alias("draws"), jump_shard(F.col("id"), shards).alias("shard")).collect():
+        at, following, jumps = -1, 0, iter(r.draws)
+        while following < shards:
+            at, following = following, int((following + 1) / next(jumps))
+        assert r.shard == at
+
+
+def test_a_very_long_text(documents):
+    text = "é" * 3_000_000
+    (row,) = assign_shards(documents([{"doc_id": 1, "text": text}]), 5).collect()
+    assert (row["size"], row.text_crc32, row.slot) == (6_000_008, zlib.crc32(text.encode()), 0)
