@@ -84,3 +84,11 @@ def test_a_hot_group_spans_many_slices(spark):
         assert r["last"] == max((i for i in marks if i < r.id), default=None)
         assert r["next"] == min((i for i in marks if i > r.id), default=None)
         assert r["sum"] == (r.id // 50 if r.g else r.id - (r.id + 49) // 50)
+
+
+def test_later_rows_are_walked_once(spark):
+    """A frame that ends with the group is walked anew for each row, which takes the square of a slice's rows."""
+    rows = spark.createDataFrame([(1, i) for i in range(9)], "g int, id int")
+    found = Ordered(rows, ["g"], ["id"]).with_first_after("after", F.col("id")).rows
+    assert [r.after for r in found.orderBy("id").collect()] == [*range(1, 9), None]
+    assert "unboundedfollowing" not in found._jdf.queryExecution().toString().lower()
