@@ -135,3 +135,15 @@ def test_identity_graph_with_a_hub_on_a_third_of_rows(spark):
     want = _union_find([[v for v in (r[names.index(c)] for c in IDENTITY_COLUMNS) if v] for r in rows])
     assert got == want
     assert len(set(got.values())) == len(set(want.values()))
+
+
+def test_users_are_searched_by_number(spark, monkeypatch):
+    """Only groups of identifiers that share one are linked, and by number: long identifiers needn't move again and again."""
+    seen = []
+    search = identity.component_edges
+    monkeypatch.setattr(identity, "component_edges", lambda edges: (seen.append(edges), search(edges))[1])
+    names = [f.name for f in AD_LOG_SCHEMA.fields]
+    rows = [{"imei": "b", "mac": "c"}, {"imei": "b", "mac": "c"}, {"imei": "c", "mac": "a"}, {"imei": "z", "mac": "y"}]  # made-up devices
+    events = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], AD_LOG_SCHEMA)
+    assert dict(identity.identity_graph(events).collect()) == {"a": "a", "b": "a", "c": "a", "y": "y", "z": "y"}
+    assert seen[0].dtypes == [("a", "bigint"), ("b", "bigint")] and seen[0].count() == 1
