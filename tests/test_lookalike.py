@@ -67,3 +67,13 @@ def test_against_a_plain_loop(spark, scale, broadcast, monkeypatch):
         assert [r.rank for r in rows] == list(range(1, min(100, len(scores)) + 1))
         assert [r.score for r in rows] == pytest.approx(scores[:100], abs=1e-8)
         assert len({r.user_id for r in rows} - clicked) == len(rows)
+
+
+def test_only_scores_that_may_be_among_the_best_leave_a_task(spark):
+    """Made-up users, each with a lower score than the one before: after the first batch nobody else is worth moving."""
+    n = 5_000
+    users = [(f"u{i:05}", ["app|a"] if i < 3 else ["app|b"], []) for i in range(n)]
+    tagged = spark.createDataFrame(users, "user_id string, tags array<string>, clicked array<int>").coalesce(1)
+    weights = spark.createDataFrame([(7, "app", "a", 0.9), (7, "app", "b", 0.1)], "advertisersid int, tag_type string, tag string, weight double")
+    found = lookalike._high_scores(tagged, weights, 3).collect()
+    assert sorted((r.user_id, r.score) for r in found) == [("u00000", 0.9), ("u00001", 0.9), ("u00002", 0.9)]
