@@ -104,3 +104,8 @@ def test_odd_rows(documents):
         assert sorted(key((r.n_tokens, r.n_known, r.base_score)) for r in found) == sorted(map(key, wanted))
         assert all(math.isfinite(r.score) and r.score < 0 for r in found)
     assert score_texts(documents([]), fit_language_model(train)).count() == 0
+
+
+def test_every_text_trains_the_network(documents):
+    corpus = documents([{"text": f"a b{i % 7} c"} for i in range(60)])
+    assert np.array_equal(fit_language_model(corpus).vector, fit_language_model(corpus, trained_one_in=1).vector)
