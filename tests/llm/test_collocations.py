@@ -1,10 +1,12 @@
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from bidlens.llm.collocations import collocations
+from bidlens.llm.collocations import _filled, collocations
 from bidlens.llm.quotient_filter import by_shard, counted, merged, permuted, restored
 
 from tests.conftest import sf_dir
@@ -75,3 +77,20 @@ def test_filters_lose_nothing(width, shard_bits):
         counts = merged(parts, shard, width, shard_bits)
         found |= dict(zip(zip(*(half.tolist() for half in restored(counts.left, counts.right, width))), counts.uses.tolist()))
     assert found == Counter(zip(*(k.tolist() for k in keys)))
+
+
+def test_counting_phrases_takes_little_memory():
+    """Two tasks of one executor count at the same time, beside Spark itself."""
+    rng = np.random.default_rng(1)
+
+    def batches():
+        for _ in range(5):
+            ids = rng.integers(1, 60_000, 1 << 20).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.array(ids))], ["ids"])
+
+    tracemalloc.start()
+    try:
+        assert sum(filters.num_rows for filters in _filled(16, 4, None)(batches())) > 0
+        assert tracemalloc.get_traced_memory()[1] < 300e6
+    finally:
+        tracemalloc.stop()
