@@ -65,3 +65,21 @@ def test_given_events(spark):
     sightings = [(next((r[c] for c in IDS if r[c]), None), float(r.long), float(r.lat)) for r in rows]
     wanted = all_pairs([s for s in sightings if s[0]])
     assert sorted(map(tuple, dense_places(spark, folder).collect())) == wanted
+
+
+def test_crowded_cells_are_not_compared_point_by_point(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    sightings = [(f"d{i % 60}", *at) for i, at in enumerate(zip(rng.uniform(110, 110.2, 2000).tolist(), rng.uniform(30, 30.2, 2000).tolist()))]
+    events, stored = events_of(spark, sightings), []
+    keep = type(events).checkpoint
+
+    def counted(rows, *args, **kwargs):
+        kept = keep(rows, *args, **kwargs)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(type(events), "checkpoint", counted)
+    found = find_dense_places(events).collect()
+    assert sorted(map(tuple, found)) == all_pairs(sightings)
+    # No step keeps more rows than there are sightings, however many lie close together.
+    assert stored and max(stored) <= len(sightings)
