@@ -71,6 +71,17 @@ def test_gradient_matches_differences():
         assert gradient[i] == pytest.approx((losses[0] - losses[1]) / 2e-5, rel=1e-4)
 
 
+def test_gradient_of_many_lanes_is_the_mean_of_theirs():
+    model = GatedModel(some_model().vector.astype(float))
+    rng = np.random.default_rng(4)
+    ids, targets, fresh = rng.integers(0, recurrent.TOKENS, (16, 40)), rng.integers(0, recurrent.TOKENS, (16, 40)), rng.random((16, 40)) < 0.2
+    state = rng.normal(size=(40, STATE))
+    gradient, after, loss = model.gradient(ids, targets, fresh, state)
+    alone = [model.gradient(ids[:, i : i + 1], targets[:, i : i + 1], fresh[:, i : i + 1], state[i : i + 1]) for i in range(40)]
+    assert np.allclose(gradient, np.mean([x[0] for x in alone], 0), atol=1e-12)
+    assert np.allclose(after, np.concatenate([x[1] for x in alone])) and loss == pytest.approx(np.mean([x[2] for x in alone]))
+
+
 def test_given_documents(spark):
     docs = spark.read.parquet(sf_dir("sf0.01") + "/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
