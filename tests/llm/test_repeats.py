@@ -1,6 +1,9 @@
 import random
+import tracemalloc
 
-from bidlens.llm.repeats import remove_repeats
+import pyarrow as pa
+
+from bidlens.llm.repeats import _anchors, _windows, _without, remove_repeats
 
 from tests.conftest import sf_dir
 
@@ -52,3 +55,15 @@ def test_rows_that_share_an_id_or_have_none(documents):
     rows = [(None, passage + " x " + passage), (None, other), (3, third), (3, third), (3, passage), (4, "y " + other)]
     found = sorted((r.doc_id or 0, r.text) for r in remove_repeats(documents([{"doc_id": i, "text": t} for i, t in rows])).collect())
     assert found == sorted([(0, other), (0, passage + " x"), (3, ""), (3, ""), (3, third), (4, "y")])
+
+
+def test_working_arrays_stay_small():
+    rng = random.Random(5)
+    text = " ".join(f"w{rng.randrange(10**6)}" for _ in range(2000))
+    docs = pa.table({"doc_id": range(300), "text": [text] * 300, "runs": [[1900]] * 300, "cuts": [[1900]] * 300})
+    for step in (_anchors(20, 8), _windows(20), _without):
+        tracemalloc.start()
+        made = [batch.nbytes for batch in step(iter(docs.to_batches()))]
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert len(made) > 10 and peak < 40 << 20
