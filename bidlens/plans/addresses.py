ip_prefix_regions: look up a province only for rows that lack one

Symptom: The job shuffled nearly five times the bytes it read.
Evidence: Over 0.06 GB of events it wrote 282 MB and read 286 MB of shuffle data. 221 MB of that was the event table, all 85 columns, shuffled by address to fill missing provinces, though most rows name theirs.
Fix: Only rows without a province but with a valid address go through the join; all others are written as they are read, for which the table is scanned once more. Nothing is newly broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 728 -> 806 s, shuffle 2.75 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.37 GB, longest task 12 -> 31 s, peak JVM execution memory of a task 487 -> 285 MB; at 6 GB of input CPU 1851 -> 1670 s, shuffle 15.02 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 8.04 GB, longest task 14 -> 26 s, peak JVM execution memory of a task 1409 -> 772 MB; with hot keys, at 1 GB of input CPU 625 -> 690 s, shuffle 2.75 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.37 GB, longest task 8 -> 18 s, peak JVM execution memory of a task 487 -> 285 MB.

@@ -88,15 +88,24 @@ def addresses_in_blocks(addresses: DataFrame, blocks: DataFrame) -> DataFrame:
     return found.select(*addresses.columns, "_block.first", "_block.provincename")
 
 
+def with_provinces(events: DataFrame, found: DataFrame) -> DataFrame:
+    """``events`` with missing provinces taken from ``found`` (``ip, provincename``, an ip at most once).
+
+    Only rows without a province but with an address are shuffled for the lookup; all others pass as they are read.
+    """
+    missing = ~is_placed() & address_number(F.col("ip")).isNotNull()
+    known = found.select("ip", F.col("provincename").alias("_province"))
+    looked_up = events.where(missing).join(known, "ip", "left").withColumn("provincename", F.coalesce("_province", "provincename"))
+    return events.where(~missing).unionByName(looked_up.select(events.columns))
+
+
 def fill_provinces(events: DataFrame, target: str) -> DataFrame:
     """Write ``events`` to a new table, missing provinces filled by address; returns the blocks with ``filled_rows``."""
     blocks = province_blocks(events).checkpoint()
     unplaced = events.where(~is_placed()).select("ip", address_number(F.col("ip")).alias("address")).where("address is not null")
     counted = unplaced.groupBy("ip", "address").agg(F.count("*").alias("rows"))
     found = addresses_in_blocks(counted, blocks).checkpoint()
-    known = found.select("ip", F.col("provincename").alias("_province"))
-    filled = F.when(is_placed(), F.col("provincename")).otherwise(F.coalesce("_province", "provincename"))
-    write_parquet(events.join(known, "ip", "left").withColumn("provincename", filled).select(events.columns), target)
+    write_parquet(with_provinces(events, found), target)
     filled_rows = found.groupBy("first").agg(F.sum("rows").alias("filled_rows"))
     return blocks.join(filled_rows, "first", "left").fillna(0, ["filled_rows"])
 

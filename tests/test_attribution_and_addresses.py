@@ -111,6 +111,19 @@ def test_blocks_against_trying_every_prefix(spark, scratch, provinces):
     assert unplaced == sum(n for *_, n in wanted)
 
 
+def test_only_rows_without_a_province_are_looked_up(spark):
+    rows = [("1.1.1.1", "A"), ("1.1.1.1", None), ("1.1.1.1", None), ("1.1.1.1", "未知"), ("9.9.9.9", ""), (None, None), (None, "B"), ("x", None), ("", "")]
+    known = spark.createDataFrame([("1.1.1.1", "C")], "ip string, provincename string")
+    df = events(spark, [{"ip": ip, "provincename": p} for ip, p in rows])
+    filled = addresses.with_provinces(df, known)
+    assert filled.columns == df.columns
+    wanted = [("1.1.1.1", "C") if ip == "1.1.1.1" and p != "A" else (ip, p) for ip, p in rows]
+    assert Counter(map(tuple, filled.select("ip", "provincename").collect())) == Counter(wanted)
+    union = filled._jdf.queryExecution().optimizedPlan()
+    assert union.nodeName() == "Union"
+    assert ["Join" in union.children().apply(i).toString() for i in range(2)] == [False, True]
+
+
 def test_given_tables(spark):
     found = attribution.attribution_by_channel(spark, sf_dir("sf0.01")).collect()
     assert sum(r.attributed_clicks for r in found) == pytest.approx(sum(r.clicks for r in found)) and len(found) > 1
