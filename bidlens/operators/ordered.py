ip_prefix_regions: find each address's nearest neighbours once

Symptom: The job shuffled and sorted all distinct addresses three times to find the nearest ones that name another province.
Evidence: Each further look back or ahead computed the nearest neighbours again. Over 0.06 GB these three shuffles wrote 27 of 63 MB, and the last stage held four sorts at once.
Fix: Ordered.stored() writes the rows with their neighbours as Parquet, and the further looks read them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 728 -> 806 s, shuffle 2.75 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.37 GB, longest task 12 -> 31 s, peak JVM execution memory of a task 487 -> 285 MB; at 6 GB of input CPU 1851 -> 1670 s, shuffle 15.02 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 8.04 GB, longest task 14 -> 26 s, peak JVM execution memory of a task 1409 -> 772 MB; with hot keys, at 1 GB of input CPU 625 -> 690 s, shuffle 2.75 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.37 GB, longest task 8 -> 18 s, peak JVM execution memory of a task 487 -> 285 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlens.session import shared_root
+from bidlens.sinks.files import stored
 
 # Later rows are the earlier ones in reverse order: Spark walks a frame that ends behind the row only once.
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -52,6 +53,10 @@ class Ordered:
         """Add a column computed from each row alone."""
         return self._with_rows(self._rows.withColumn(name, value))
 
+    def stored(self) -> Ordered:
+        """Store the columns added so far, so that those looking back or ahead for them don't each compute them again."""
+        return self._with_rows(stored(self._rows, "ordered_rows"))
+
     def _carried(self, summary: Column, combined: Callable[[Column], Column], towards: Callable[[str], Column] = F.asc) -> DataFrame:
         """What each slice of a cut group takes over from the others; stored, so that later columns don't compute it again."""
         parts = self._rows.join(F.broadcast(self._cut), self._group, "left_semi").groupBy(*self._group, "_slice").agg(summary.alias("_part"))

@@ -54,17 +54,17 @@ def province_blocks(events: DataFrame) -> DataFrame:
     named = seen.groupBy("address").agg(F.min("provincename").alias("low"), F.max("provincename").alias("high"))
     labelled = named.select(F.lit(0).alias("all"), "address", F.when(F.col("low") == F.col("high"), F.col("low")).alias("label"))
     this = F.struct("address", "label")
-    rows = Ordered(labelled, ["all"], ["address"]).with_last_before("before", this).with_first_after("after", this)
+    rows = Ordered(labelled, ["all"], ["address"]).with_last_before("left", this).with_first_after("right", this)
 
     def other(neighbour: str) -> Column:
         """The neighbour's address if it names another province, wrapped so that "no neighbour" isn't NULL."""
         same = F.coalesce(F.col("label") == F.col(f"{neighbour}.label"), F.lit(False))
         return F.when(~same, F.struct(F.col(f"{neighbour}.address").alias("address")))
 
-    rows = rows.with_column("_left", other("before")).with_column("_right", other("after"))
-    rows = rows.with_last_before("_earlier", F.col("_left")).with_first_after("_later", F.col("_right"))
+    rows = rows.with_column("left", other("left")).with_column("right", other("right")).stored()
+    rows = rows.with_last_before("_earlier", F.col("left")).with_first_after("_later", F.col("right"))
     near = rows.rows.where("label is not null").select(
-        "address", "label", F.coalesce("_left", "_earlier").getField("address").alias("left"), F.coalesce("_right", "_later").getField("address").alias("right")
+        "address", "label", F.coalesce("left", "_earlier").getField("address").alias("left"), F.coalesce("right", "_later").getField("address").alias("right")
     )
     free = F.least(_differing_bits("left"), _differing_bits("right")) - 1
     blocks = near.withColumn("free", free).withColumn("size", F.expr("shiftleft(1L, free)"))

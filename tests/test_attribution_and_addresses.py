@@ -111,6 +111,13 @@ def test_blocks_against_trying_every_prefix(spark, scratch, provinces):
     assert unplaced == sum(n for *_, n in wanted)
 
 
+def test_neighbours_are_found_once(spark):
+    """Looking further reads the nearest neighbours as stored, so only its own two windows are left in the plan."""
+    blocks = addresses.province_blocks(events(spark, [{"ip": f"1.1.1.{i}", "provincename": "AB"[i % 2]} for i in range(9)]))
+    assert blocks._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 2
+    assert blocks.count() == 9
+
+
 def test_only_rows_without_a_province_are_looked_up(spark):
     rows = [("1.1.1.1", "A"), ("1.1.1.1", None), ("1.1.1.1", None), ("1.1.1.1", "未知"), ("9.9.9.9", ""), (None, None), (None, "B"), ("x", None), ("", "")]
     known = spark.createDataFrame([("1.1.1.1", "C")], "ip string, provincename string")
